@@ -33,6 +33,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,23 @@ SCENARIO_SCHEMA = T.StructType(
     ]
 )
 
+ROUND_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("scenario_id", T.IntegerType()),
+        T.StructField("metro_id", T.LongType()),
+        T.StructField("town_id", T.LongType()),
+        T.StructField("distance_km", T.DoubleType()),
+        T.StructField("impact", T.DoubleType()),
+        T.StructField("town_pop", T.LongType()),
+        T.StructField("current_pop", T.LongType()),
+        T.StructField("radius_km", T.DoubleType()),
+        T.StructField("captured_towns", T.LongType()),
+        T.StructField("captured_pop", T.LongType()),
+        T.StructField("round", T.IntegerType()),
+    ]
+)
+
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("scenario_id", T.IntegerType()),
@@ -185,7 +203,12 @@ class CatchmentRun:
         pops = towns.select("scenario_id", F.col("geonameid").alias("town_id"), F.col("population").alias("town_pop"))
         pairs = pairs.join(pops, ["scenario_id", "town_id"], "inner")
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return pairs.repartition(n, "scenario_id", "town_id").checkpoint()
+        # Persist first so the checkpoint writes what the count computed
+        # instead of computing the pairs a second time.
+        parted = pairs.repartition(n, "scenario_id", "town_id").persist(StorageLevel.MEMORY_AND_DISK)
+        saved = parted.checkpoint()
+        parted.unpersist()
+        return saved
 
     def _radius(self, pop_col: str = "current_pop"):
         sc = self.scenarios
@@ -194,27 +217,32 @@ class CatchmentRun:
         )
 
     # -- state -----------------------------------------------------------
+    # Each round writes one folder, rounds/round=<r>, holding two kinds of
+    # rows: 'c' for the round's captures and 'h' for every running metro's
+    # state in the round. One write per round keeps the fixed cost of a round
+    # low; the folder appears only when the write commits.
+    def _rounds(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(ROUND_SCHEMA).parquet(self._path("rounds"))
+        except AnalysisException:
+            return None
+
     def _completed_rounds(self) -> dict[int, dict[int, int]]:
-        """Captures per scenario of every round whose history was written."""
-        hist = _try_read(self.spark, self._path("history"))
-        if hist is None:
+        """Captures per scenario of every completed round."""
+        rounds = self._rounds()
+        if rounds is None:
             return {}
-        caps = _try_read(self.spark, self._path("captures"))
-        done = sorted(r[0] for r in hist.select("round").distinct().collect())
-        counts: dict[int, dict[int, int]] = {r: {} for r in done}
-        if caps is not None and done:
-            for row in (
-                caps.filter(F.col("round") <= max(done))
-                .groupBy("round", "scenario_id")
-                .count()
-                .collect()
-            ):
-                if row["round"] in counts:
-                    counts[row["round"]][row["scenario_id"]] = row["count"]
+        counts: dict[int, dict[int, int]] = {}
+        for row in (
+            rounds.groupBy("round", "scenario_id")
+            .agg(F.count_if(F.col("kind") == "c").alias("n"))
+            .collect()
+        ):
+            counts.setdefault(row["round"], {})[row["scenario_id"]] = row["n"]
         return counts
 
     def _replay(self, counts: dict[int, dict[int, int]]):
-        """Per scenario: (active, rounds, converged) after the completed rounds."""
+        """Per scenario: [active, rounds, converged] after the completed rounds."""
         state = {}
         for s in self.scenarios:
             active, rounds, converged = True, 0, False
@@ -237,17 +265,18 @@ class CatchmentRun:
             return self
         counts = self._completed_rounds()
         state = self._replay(counts)
-        r = max(counts) + 1 if counts else 1
+        r = 1
+        while r in counts:
+            r += 1
+        by_id = {s.scenario_id: s for s in self.scenarios}
         pairs = None
         while any(v[0] for v in state.values()):
             active = [sid for sid, v in state.items() if v[0]]
             if pairs is None:
                 pairs = self._pairs()
             got = self._round(r, active, pairs)
-            by_id = {s.scenario_id: s for s in self.scenarios}
             for sid in active:
-                n = got.get(sid, 0)
-                if n == 0:
+                if got.get(sid, 0) == 0:
                     state[sid] = [False, state[sid][1], True]
                 else:
                     state[sid][1] = r
@@ -267,20 +296,20 @@ class CatchmentRun:
                 "scenario_id", F.col("geonameid").alias("metro_id"), F.col("population").alias("current_pop")
             )
         else:
-            prev = self.spark.read.parquet(self._path("history", f"round={r - 1}"))
+            prev = self._rounds().filter((F.col("round") == r - 1) & (F.col("kind") == "h"))
             base = prev.select(
                 "scenario_id", "metro_id", (F.col("current_pop") + F.col("captured_pop")).alias("current_pop")
             )
         return base.filter(F.col("scenario_id").isin(active))
 
     def _round(self, r: int, active: list[int], pairs: DataFrame) -> dict[int, int]:
-        state = self._metro_state(r, active)
-        radii = state.select("scenario_id", "metro_id", self._radius().alias("radius_km"))
+        state = self._metro_state(r, active).withColumn("radius_km", self._radius())
+        radii = state.select("scenario_id", "metro_id", "radius_km")
         open_pairs = pairs.filter(F.col("scenario_id").isin(active))
         if r > 1:
             before = (
-                self.spark.read.parquet(self._path("captures"))
-                .filter(F.col("round") < r)
+                self._rounds()
+                .filter((F.col("round") < r) & (F.col("kind") == "c"))
                 .select("scenario_id", "town_id")
             )
             open_pairs = open_pairs.join(before, ["scenario_id", "town_id"], "left_anti")
@@ -290,33 +319,28 @@ class CatchmentRun:
             .withColumn("impact", impact("distance_km", "radius_km"))
         )
         winners = strongest_metro(scored, keys=KEY, carry=("town_pop",))
+        gains = winners.groupBy("scenario_id", "metro_id").agg(
+            F.count(F.lit(1)).alias("captured_towns"), F.sum("town_pop").alias("captured_pop")
+        )
+        history = state.join(gains, ["scenario_id", "metro_id"], "left").select(
+            F.lit("h").alias("kind"),
+            "scenario_id",
+            "metro_id",
+            "current_pop",
+            "radius_km",
+            F.coalesce("captured_towns", F.lit(0)).cast("bigint").alias("captured_towns"),
+            F.coalesce("captured_pop", F.lit(0)).cast("bigint").alias("captured_pop"),
+        )
         obs = Observation(f"round_{r}_{uuid.uuid4().hex}")
-        winners = winners.observe(
+        caps = winners.observe(
             obs, *[F.count_if(F.col("scenario_id") == sid).alias(f"s{sid}") for sid in active]
+        ).withColumn("kind", F.lit("c"))
+        out = caps.unionByName(history, allowMissingColumns=True).select(
+            *[F.col(f.name).cast(f.dataType) for f in ROUND_SCHEMA.fields if f.name != "round"]
         )
-        winners.write.mode("overwrite").parquet(self._path("captures", f"round={r}"))
+        out.write.mode("overwrite").parquet(self._path("rounds", f"round={r}"))
         metrics = obs.get
-        got = {sid: int(metrics.get(f"s{sid}", 0) or 0) for sid in active}
-
-        gains = (
-            self.spark.read.parquet(self._path("captures", f"round={r}"))
-            .groupBy("scenario_id", "metro_id")
-            .agg(F.count(F.lit(1)).alias("captured_towns"), F.sum("town_pop").alias("captured_pop"))
-        )
-        history = (
-            state.withColumn("radius_km", self._radius())
-            .join(gains, ["scenario_id", "metro_id"], "left")
-            .select(
-                "scenario_id",
-                "metro_id",
-                "current_pop",
-                "radius_km",
-                F.coalesce("captured_towns", F.lit(0)).cast("bigint").alias("captured_towns"),
-                F.coalesce("captured_pop", F.lit(0)).cast("bigint").alias("captured_pop"),
-            )
-        )
-        history.write.mode("overwrite").parquet(self._path("history", f"round={r}"))
-        return got
+        return {sid: int(metrics.get(f"s{sid}", 0) or 0) for sid in active}
 
     # -- results ---------------------------------------------------------
     def status(self) -> DataFrame:
@@ -347,30 +371,30 @@ class CatchmentRun:
 
     def captures(self) -> DataFrame:
         """Every capture: scenario_id, town_id, metro_id, distance_km, impact, town_pop, round."""
-        caps = _try_read(self.spark, self._path("captures"))
-        if caps is None:
+        rounds = self._rounds()
+        if rounds is None:
             return self.spark.createDataFrame(
                 [],
                 "scenario_id int, town_id bigint, metro_id bigint, distance_km double, "
                 "impact double, town_pop bigint, round int",
             )
-        return caps.select(
-            "scenario_id", "town_id", "metro_id", "distance_km", "impact", "town_pop", F.col("round").cast("int")
+        return rounds.filter(F.col("kind") == "c").select(
+            "scenario_id", "town_id", "metro_id", "distance_km", "impact", "town_pop", "round"
         )
 
     def history(self) -> DataFrame:
         """Per scenario, metro and round run: current_pop at the start, radius_km, captures."""
-        hist = _try_read(self.spark, self._path("history"))
-        if hist is None:
+        rounds = self._rounds()
+        if rounds is None:
             return self.spark.createDataFrame(
                 [],
                 "scenario_id int, metro_id bigint, round int, current_pop bigint, radius_km double, "
                 "captured_towns bigint, captured_pop bigint",
             )
-        return hist.select(
+        return rounds.filter(F.col("kind") == "h").select(
             "scenario_id",
             "metro_id",
-            F.col("round").cast("int"),
+            "round",
             "current_pop",
             "radius_km",
             "captured_towns",
