@@ -32,5 +32,9 @@ def _expand(text: str, files: dict[str, str], depth: int = 0) -> str:
 
 def statements() -> dict[str, str]:
     """{query name: SQL text} for every statement in this package."""
+    from hinterland.sql.catchment_rounds import STATEMENTS
+
     files = _files()
-    return {name: _expand(text, files) for name, text in files.items() if not name.startswith("_")}
+    out = {name: _expand(text, files) for name, text in files.items() if not name.startswith("_")}
+    out.update({name: _expand(text, files) for name, text in STATEMENTS.items()})
+    return out
