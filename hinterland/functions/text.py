@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Optional sign and digits: a whole number as written in the dump.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
@@ -60,7 +61,7 @@ def parse_iso_date(text) -> Column:
     return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 

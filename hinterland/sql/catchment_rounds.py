@@ -164,9 +164,9 @@ long AS (
   UNION ALL SELECT 'growth_pct', geonameid, name, growth_pct FROM final_metros
   UNION ALL SELECT 'added_towns', geonameid, name, CAST(added_towns AS DOUBLE) FROM final_metros
 )
-SELECT metric, arg_min(geonameid, (-value, geonameid)) AS metro_id, arg_min(name, (-value, geonameid)) AS metro_name,
-  max(value) AS value
-FROM long GROUP BY metric"""
+SELECT metric, w.id AS metro_id, w.name AS metro_name, w.value AS value FROM (
+  SELECT metric, arg_min({'id': geonameid, 'name': name, 'value': value}, (-value, geonameid)) AS w
+  FROM long GROUP BY metric)"""
 )
 
 # Each metro's final catchment.

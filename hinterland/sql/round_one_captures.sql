@@ -3,7 +3,8 @@ scored AS (
   SELECT town_id, metro_id, metro_name, distance_km, exp(-1.4 * distance_km / radius_km) AS impact
   FROM pair_dist WHERE distance_km <= radius_km
 )
-SELECT town_id AS geonameid, arg_min(metro_id, (-impact, metro_id)) AS metro_id,
-       arg_min(metro_name, (-impact, metro_id)) AS metro_name,
-       arg_min(distance_km, (-impact, metro_id)) AS distance_km, max(impact) AS impact
-FROM scored GROUP BY town_id
+SELECT geonameid, w.metro_id, w.metro_name, w.distance_km, w.impact FROM (
+  SELECT town_id AS geonameid,
+         arg_min({'metro_id': metro_id, 'metro_name': metro_name, 'distance_km': distance_km, 'impact': impact},
+                 (-impact, metro_id)) AS w
+  FROM scored GROUP BY town_id)
