@@ -23,6 +23,7 @@ from __future__ import annotations
 import itertools
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,13 +120,26 @@ def closest_per_left(pairs: DataFrame, left_id: str, right_id: str, distance_col
     )
 
 
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute `df` once, save it to the checkpoint folder and return it with its row count.
+
+    The saved copy cuts the lineage, so later plans built on it stay short;
+    persisting first keeps the checkpoint from computing `df` a second time.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = df.count()
+    saved = df.checkpoint()
+    df.unpersist()
+    return saved, n
+
+
 def nearest(
     left: DataFrame,
     right: DataFrame,
     left_id: str = "geonameid",
     right_id: str = "geonameid",
     start_km: float = 90.0,
-    growth: float = 4.0,
+    growth: float = 8.0,
 ) -> DataFrame:
     """Nearest right point of every left point, however far.
 
@@ -133,26 +147,32 @@ def nearest(
     usable coordinates that has a usable right point; ties go to the lowest
     right id. Rings grow by `growth` from `start_km` until they span the
     sphere. A left point resolved in a ring is exact: every right point
-    within the ring's radius was compared. Each ring's unresolved points are
-    checkpointed, so the plan stays linear in the number of rings.
+    within the ring's radius was compared. Only the points still unresolved
+    move on to the next ring; they are saved each ring, so the plan stays
+    linear in the number of rings.
     """
     lid, rid = "l_" + left_id, "r_" + right_id
-    todo = left.select(left_id, "latitude", "longitude").filter(usable_point("latitude", "longitude"))
-    targets = right.select(right_id, "latitude", "longitude").filter(
-        usable_point("latitude", "longitude")
+    # Only ids and coordinates travel through the rings; saving them once
+    # keeps every ring from recomputing whatever produced the inputs.
+    todo, _ = materialize(
+        left.select(left_id, "latitude", "longitude").filter(usable_point("latitude", "longitude"))
+    )
+    targets, n_targets = materialize(
+        right.select(right_id, "latitude", "longitude").filter(usable_point("latitude", "longitude"))
     )
     found = []
-    radius = float(start_km)
+    radius = float(start_km) if n_targets else MAX_DISTANCE_KM
     while True:
         last = radius >= MAX_DISTANCE_KM
         ring = pairs_within(todo, targets, min(radius, MAX_DISTANCE_KM * (1 + 1e-9)))
         best = closest_per_left(ring.select(lid, rid, "distance_km"), lid, rid, "distance_km")
-        best = best.checkpoint()
         found.append(best)
         if last:
             break
-        todo = todo.join(best.select(F.col(lid).alias(left_id)), left_id, "left_anti").checkpoint()
-        if todo.isEmpty():
+        todo, remaining = materialize(
+            todo.join(best.select(F.col(lid).alias(left_id)), left_id, "left_anti")
+        )
+        if remaining == 0:
             break
         radius = radius * growth
     out = found[0]
@@ -161,6 +181,6 @@ def nearest(
     return out
 
 
-def ring_count(start_km: float = 90.0, growth: float = 4.0) -> int:
+def ring_count(start_km: float = 90.0, growth: float = 8.0) -> int:
     """How many rings `nearest` may search at most."""
     return 1 + max(0, math.ceil(math.log(MAX_DISTANCE_KM / start_km, growth)))

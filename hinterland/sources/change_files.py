@@ -30,10 +30,17 @@ _NUMERIC = {
 
 
 def split_lines(changes: DataFrame) -> DataFrame:
-    """Add `_f` (the fields of `line`) and `field_count`."""
-    body = F.regexp_replace(F.col("line"), "\r\\z", "")
+    """Add `_f` (the fields of `line`) and `field_count`.
+
+    The split is produced by a one-row generator on purpose: a filter on the
+    fields (the quarantine test looks at five of them) cannot be pushed below
+    a generator, so every line is split once instead of once per field the
+    filter reads.
+    """
+    line = F.col("line")
+    body = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     fields = F.split(body, "\t", -1)
-    return changes.withColumn("_f", fields).withColumn("field_count", F.size("_f"))
+    return changes.select("*", F.explode(F.array(fields)).alias("_f")).withColumn("field_count", F.size("_f"))
 
 
 def _raw(i: int):
