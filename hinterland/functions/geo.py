@@ -50,6 +50,22 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     return F.lit(2 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
+def haversine_from_parts(p1, l1, c1, p2, l2, c2, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """haversine_km from precomputed radians (p, l) and cos(p) of two usable points.
+
+    Gives the same double as haversine_km. For join conditions, where Spark
+    does not share repeated subexpressions, the per-point terms are computed
+    once per point instead of once per pair, and the clip to [0, 1] uses
+    least/greatest (safe because neither point is NULL or NaN).
+    """
+    p1, l1, c1, p2, l2, c2 = (_col(c) for c in (p1, l1, c1, p2, l2, c2))
+    s_lat = F.sin((p2 - p1) / 2)
+    s_lon = F.sin((l2 - l1) / 2)
+    a = s_lat * s_lat + c1 * c2 * s_lon * s_lon
+    a = F.least(F.lit(1.0), F.greatest(F.lit(0.0), a))
+    return F.lit(2 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
+
+
 def influence_radius_km(population, min_r, max_r) -> Column:
     """Reach of a metro: min_r + (max_r - min_r) * (1 - exp(-population / 1,443,000)).
 

@@ -27,21 +27,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.functions.geo import MAX_DISTANCE_KM, haversine_km, unit_vector, usable_point
+from hinterland.functions.geo import MAX_DISTANCE_KM, haversine_from_parts, unit_vector, usable_point
+from hinterland.params import EARTH_RADIUS_KM
 
 # The 27 offsets of a cube and its neighbours.
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
-def _cell_columns(lat: str, lon: str, side_km: float):
+def _with_cells(df: DataFrame, lat: str, lon: str, side_km: float) -> DataFrame:
+    """Usable rows with their Cartesian position (_x, _y, _z) and cube (_cx, _cy, _cz)."""
     x, y, z = unit_vector(lat, lon)
     side = F.lit(float(side_km))
-    return [F.floor(c / side).cast("long") for c in (x, y, z)]
-
-
-def _cells(df: DataFrame, lat: str, lon: str, side_km: float) -> DataFrame:
-    cx, cy, cz = _cell_columns(lat, lon, side_km)
-    return df.filter(usable_point(lat, lon)).withColumns({"_cx": cx, "_cy": cy, "_cz": cz})
+    return (
+        df.filter(usable_point(lat, lon))
+        .withColumns({"_x": x, "_y": y, "_z": z, "_p": F.radians(lat), "_l": F.radians(lon)})
+        .withColumn("_cos", F.cos(F.col("_p")))
+        .withColumns({f"_c{a}": F.floor(F.col(f"_{a}") / side).cast("long") for a in "xyz"})
+    )
 
 
 def _neighbour_cells(df: DataFrame, lat: str, lon: str, side_km: float) -> DataFrame:
@@ -49,7 +51,7 @@ def _neighbour_cells(df: DataFrame, lat: str, lon: str, side_km: float) -> DataF
         *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
           for dx, dy, dz in _NEIGHBOURS]
     )
-    cells = _cells(df, lat, lon, side_km)
+    cells = _with_cells(df, lat, lon, side_km)
     return (
         cells.withColumn("_o", F.explode(offsets))
         .withColumns(
@@ -63,6 +65,14 @@ def _neighbour_cells(df: DataFrame, lat: str, lon: str, side_km: float) -> DataF
     )
 
 
+def _chord_bound_sq(max_km: float) -> float:
+    """Square of the longest straight-line chord between points max_km apart, with a
+    small margin for rounding; the chord test may only let extra pairs through."""
+    half_angle = min(max_km / (2 * EARTH_RADIUS_KM), math.pi / 2)
+    chord = 2 * EARTH_RADIUS_KM * math.sin(half_angle)
+    return chord * chord * (1 + 1e-9) + 1e-9
+
+
 def pairs_within(
     left: DataFrame,
     right: DataFrame,
@@ -71,6 +81,7 @@ def pairs_within(
     right_prefix: str = "r_",
     distance_col: str = "distance_km",
     keys: tuple[str, ...] = (),
+    limit=None,
 ) -> DataFrame:
     """All (left, right) pairs with haversine distance <= max_km.
 
@@ -78,7 +89,14 @@ def pairs_within(
     side is returned with its prefix, plus `distance_col`. Rows with a NULL,
     NaN or infinite coordinate form no pair. `keys` names extra columns that
     must be equal on both sides (for example a scenario id); they are
-    returned once, unprefixed.
+    returned once, unprefixed. `limit`, a column of the joined row (for
+    example a per-scenario reach), lowers the bound per pair; it must not
+    exceed max_km.
+
+    Candidates from neighbouring cubes first pass a chord test (plain
+    arithmetic on the Cartesian positions); the exact haversine distance,
+    which needs several trigonometric calls, is only evaluated for pairs that
+    pass it.
     """
     if not max_km > 0:
         raise ValueError(f"max_km must be positive, got {max_km}")
@@ -91,13 +109,19 @@ def pairs_within(
     r_ren = right.select(*keys, *[F.col(c).alias(right_prefix + c) for c in rcols])
     llat, llon = left_prefix + "latitude", left_prefix + "longitude"
     rlat, rlon = right_prefix + "latitude", right_prefix + "longitude"
-    lc = _cells(l_ren, llat, llon, side)
-    rc = _neighbour_cells(r_ren, rlat, rlon, side)
+    parts = ("x", "y", "z", "p", "l", "cos")
+    lc = _with_cells(l_ren, llat, llon, side).withColumnsRenamed({f"_{a}": f"_l{a}" for a in parts})
+    rc = _neighbour_cells(r_ren, rlat, rlon, side).withColumnsRenamed({f"_{a}": f"_r{a}" for a in parts})
     joined = lc.join(rc, [*keys, "_cx", "_cy", "_cz"], "inner")
-    dist = haversine_km(llat, llon, rlat, rlon)
+    chord_sq = sum(((F.col(f"_l{a}") - F.col(f"_r{a}")) * (F.col(f"_l{a}") - F.col(f"_r{a}")) for a in "xyz"),
+                   F.lit(0.0))
+    dist = haversine_from_parts("_lp", "_ll", "_lcos", "_rp", "_rl", "_rcos")
+    bound = F.lit(float(max_km)) if limit is None else limit
+    # CASE fixes the order: the haversine runs only for pairs the chord admits.
+    near = F.when(chord_sq <= F.lit(_chord_bound_sq(max_km)), dist <= bound).otherwise(F.lit(False))
     return (
-        joined.withColumn(distance_col, dist)
-        .filter(F.col(distance_col) <= F.lit(float(max_km)))
+        joined.filter(near)
+        .withColumn(distance_col, dist)
         .select(
             *keys,
             *[left_prefix + c for c in lcols],

@@ -40,7 +40,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hinterland.functions.geo import impact, influence_radius_km
-from hinterland.operators.catchment import candidate_pairs, strongest_metro
+from hinterland.operators.catchment import strongest_metro
+from hinterland.operators.spatial import pairs_within
 from hinterland.params import CatchmentParams, validate
 
 # Scenario tables are parameter lists; more rows than this are refused
@@ -76,6 +77,19 @@ ROUND_SCHEMA = T.StructType(
     ]
 )
 
+SITES_SCHEMA = T.StructType(
+    [
+        T.StructField("scenario_id", T.IntegerType()),
+        T.StructField("geonameid", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("population", T.LongType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("admin2_code", T.StringType()),
+        T.StructField("role", T.StringType()),
+    ]
+)
+
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("scenario_id", T.IntegerType()),
@@ -134,10 +148,17 @@ def single_scenario(params: CatchmentParams, scenario_id: int = 1) -> list[Scena
 
 
 def _param_column(scenarios: list[Scenario], attr: str, type_name: str):
-    pairs = []
+    """The value of parameter `attr` for the row's scenario_id, as a CASE expression.
+
+    A CASE over literals is code-generated and cheap per row; the scenario
+    list is small and size-checked.
+    """
+    sid = F.col("scenario_id")
+    expr = None
     for s in scenarios:
-        pairs += [F.lit(s.scenario_id), F.lit(getattr(s, attr)).cast(type_name)]
-    return F.element_at(F.create_map(*pairs), F.col("scenario_id"))
+        value = F.lit(getattr(s, attr)).cast(type_name)
+        expr = F.when(sid == s.scenario_id, value) if expr is None else expr.when(sid == s.scenario_id, value)
+    return expr
 
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -170,45 +191,67 @@ class CatchmentRun:
         return os.path.join(self.state_dir, *parts)
 
     # -- inputs ----------------------------------------------------------
+    def _scenario_sites(self) -> DataFrame:
+        sc = self.scenarios
+        per = F.explode(F.array(*[F.struct(F.lit(s.scenario_id).alias("scenario_id")) for s in sc]))
+        threshold = _param_column(sc, "threshold", "bigint")
+        role = (
+            F.when(F.col("population") >= threshold, F.lit("metro"))
+            .when(F.col("population") < threshold, F.lit("town"))
+        )
+        return (
+            self.places.select(
+                per.alias("_s"), "geonameid", "name", "population", "latitude", "longitude", "admin2_code"
+            )
+            .select("_s.scenario_id", "*")
+            .drop("_s")
+            .withColumn("role", role)
+            .filter(F.col("role").isNotNull())
+        )
+
     def sites(self) -> DataFrame:
-        """Places once per scenario, with their role ('metro' or 'town')."""
+        """Places once per scenario, with their role ('metro' or 'town').
+
+        Written once into the run folder when the run starts, so every round,
+        every result and a resumed run read the same frozen input.
+        """
         if self._sites is None:
-            sc = self.scenarios
-            per = F.explode(
-                F.array(*[F.struct(F.lit(s.scenario_id).alias("scenario_id")) for s in sc])
-            )
-            threshold = _param_column(sc, "threshold", "bigint")
-            role = (
-                F.when(F.col("population") >= threshold, F.lit("metro"))
-                .when(F.col("population") < threshold, F.lit("town"))
-            )
-            self._sites = (
-                self.places.select(
-                    per.alias("_s"), "geonameid", "name", "population", "latitude", "longitude", "admin2_code"
-                )
-                .select("_s.scenario_id", "*")
-                .drop("_s")
-                .withColumn("role", role)
-                .filter(F.col("role").isNotNull())
-            )
+            path = self._path("sites")
+            try:
+                self._sites = self.spark.read.schema(SITES_SCHEMA).parquet(path)
+            except AnalysisException:
+                self._scenario_sites().select(*SITES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+                self._sites = self.spark.read.schema(SITES_SCHEMA).parquet(path)
         return self._sites
 
     def _pairs(self) -> DataFrame:
+        """Every (town, metro) pair a round can use, with the town's population.
+
+        Hash-partitioned by (scenario_id, town_id) and kept in executor memory
+        (spilling to disk) for the whole run: each round's anti-join with
+        earlier captures and its arg-max per town then reuse this layout
+        instead of shuffling the pairs again. The lineage is a single join and
+        never grows with the rounds, so a lost executor just recomputes its
+        partitions.
+        """
         sites = self.sites()
-        towns = sites.filter(F.col("role") == "town")
-        metros = sites.filter(F.col("role") == "metro")
+        towns = sites.filter(F.col("role") == "town").select(
+            "scenario_id", "geonameid", "latitude", "longitude", F.col("population").alias("town_pop")
+        )
+        metros = sites.filter(F.col("role") == "metro").select("scenario_id", "geonameid", "latitude", "longitude")
         reach = max(s.max_r for s in self.scenarios)
-        pairs = candidate_pairs(towns, metros, reach, keys=KEY)
-        pairs = pairs.filter(F.col("distance_km") <= _param_column(self.scenarios, "max_r", "double"))
-        pops = towns.select("scenario_id", F.col("geonameid").alias("town_id"), F.col("population").alias("town_pop"))
-        pairs = pairs.join(pops, ["scenario_id", "town_id"], "inner")
+        pairs = (
+            pairs_within(towns, metros, reach, keys=KEY, limit=_param_column(self.scenarios, "max_r", "double"))
+            .select(
+                "scenario_id",
+                F.col("l_geonameid").alias("town_id"),
+                F.col("r_geonameid").alias("metro_id"),
+                "distance_km",
+                F.col("l_town_pop").alias("town_pop"),
+            )
+        )
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # Persist first so the checkpoint writes what the count computed
-        # instead of computing the pairs a second time.
-        parted = pairs.repartition(n, "scenario_id", "town_id").persist(StorageLevel.MEMORY_AND_DISK)
-        saved = parted.checkpoint()
-        parted.unpersist()
-        return saved
+        return pairs.repartition(n, "scenario_id", "town_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def _radius(self, pop_col: str = "current_pop"):
         sc = self.scenarios
@@ -283,10 +326,21 @@ class CatchmentRun:
                     if r >= by_id[sid].max_rounds:
                         state[sid][0] = False
             r += 1
-        rows = [(sid, v[1], v[2]) for sid, v in sorted(state.items())]
-        self.spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self._path("status")
+        if pairs is not None:
+            pairs.unpersist()
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(sid).cast("int").alias("scenario_id"),
+                    F.lit(v[1]).cast("int").alias("rounds"),
+                    F.lit(v[2]).alias("converged"),
+                )
+                for sid, v in sorted(state.items())
+            ]
         )
+        # Built from literals in the JVM: a few rows need no Python worker.
+        status = self.spark.range(1).select(F.inline(rows))
+        status.write.mode("overwrite").parquet(self._path("status"))
         return self
 
     def _metro_state(self, r: int, active: list[int]) -> DataFrame:
