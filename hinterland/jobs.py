@@ -35,6 +35,7 @@ from hinterland.plans.catchment_run import (
     state_root,
 )
 from hinterland.plans.export_job import export_places
+from hinterland.plans.incremental_clean import clean_incrementally
 from hinterland.plans.quality_gate import gate_report, write_gate_report
 from hinterland.schema import GAZETTEER_COLUMNS
 from hinterland.sources import change_files as CF
@@ -521,6 +522,20 @@ def daily_change_counts(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def clean_places_incremental(spark: SparkSession, d: str) -> DataFrame:
+    """The stored clean-places table after applying every daily file, one day at a time.
+
+    The table lives under the state folder; days already applied are skipped,
+    so running again after new files only processes the new days.
+    """
+    tables = ["gazetteer", "gazetteer_changes", "gazetteer_deletes", "charter_cities"]
+    state = _state_dir(spark, d, "clean-incremental", tables)
+    table = clean_incrementally(
+        spark, state, S.latest_rows(_gaz(spark, d)), _changes(spark, d), _deletes(spark, d), _charter(spark, d)
+    )
+    return table.current()
+
+
 def shield_changes(spark: SparkSession, d: str) -> DataFrame:
     """Districts whose charter-city shield differs between the dump and the merged gazetteer."""
     c = _charter(spark, d)
