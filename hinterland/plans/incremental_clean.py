@@ -37,6 +37,7 @@ from hinterland.operators.cleaning import CharterList, clean_places
 from hinterland.operators.snapshots import DELETE
 from hinterland.schema import GAZETTEER_COLUMNS, PLACE_COLUMNS, PLACE_SCHEMA
 from hinterland.streaming.daily_changes import (
+    _ORDER,
     EVENT_SCHEMA,
     _events_from_changes,
     _events_from_deletes,
@@ -155,7 +156,12 @@ class IncrementalCleanPlaces:
         )
 
     def apply_day(self, day: dt.date, changes: DataFrame, deletes: DataFrame) -> None:
-        """Apply one day's change lines (file_name, line_no, file_date, line) and deletes."""
+        """Apply one day's change lines (file_name, line_no, file_date, line) and deletes.
+
+        Four jobs, each reading what the previous one wrote: the day's events,
+        the scope (districts and district-less ids the day touches), the
+        scope's current records, and the rewritten buckets.
+        """
         day_no = _day_number(day)
         events = _events_from_changes(changes.filter(F.col("file_date") == F.lit(day))).unionByName(
             _events_from_deletes(deletes.filter(F.col("file_date") == F.lit(day)))
@@ -169,33 +175,43 @@ class IncrementalCleanPlaces:
             .select("geonameid")
             .distinct()
         )
-
-        def latest(upto_inclusive: bool) -> DataFrame:
-            versions = self._versions(day, upto_inclusive).join(touched_ids, "geonameid", "left_semi")
-            return last_writer_wins(versions).select("geonameid", "admin2_code", "kind")
-
-        before, after = latest(False), latest(True)
-        moved = before.unionByName(after)
-        districts = moved.filter(F.col("admin2_code").isNotNull()).select("admin2_code").distinct()
-        loose_ids = moved.filter(F.col("admin2_code").isNull()).select("geonameid").distinct()
-
-        # Current records of the affected districts and loose ids.
         versions = self._versions(day, True)
+
+        # District of each touched id before and after the day, in one grouping.
+        order = F.struct(*[F.col(c) for c in _ORDER])
+        earlier = F.col("file_date").isNull() | (F.col("file_date") < F.lit(day))
+        ends = (
+            versions.join(touched_ids, "geonameid", "left_semi")
+            .groupBy("geonameid")
+            .agg(
+                F.max_by(F.struct("admin2_code"), F.when(earlier, order)).alias("before"),
+                F.max_by(F.struct("admin2_code"), order).alias("after"),
+            )
+        )
+        moved = ends.select("geonameid", F.col("before.admin2_code").alias("admin2_code")).filter(
+            F.col("before").isNotNull()
+        ).unionByName(ends.select("geonameid", F.col("after.admin2_code").alias("admin2_code")))
+        scope = moved.filter(F.col("admin2_code").isNotNull()).select(
+            F.lit(None).cast("bigint").alias("geonameid"), "admin2_code"
+        ).unionByName(moved.filter(F.col("admin2_code").isNull()).select("geonameid", "admin2_code")).distinct()
+        scope.write.mode("overwrite").parquet(self._path("work", "scope"))
+        scope = self.spark.read.parquet(self._path("work", "scope"))
+        districts = scope.filter(F.col("admin2_code").isNotNull()).select("admin2_code")
+        loose_ids = scope.filter(F.col("admin2_code").isNull()).select("geonameid")
+
+        # Current records of the affected districts and of the loose ids.
         in_scope = versions.join(districts, "admin2_code", "left_semi").select("geonameid").unionByName(
             loose_ids
-        ).distinct()
+        )
         now = last_writer_wins(versions.join(in_scope, "geonameid", "left_semi")).filter(F.col("kind") != DELETE)
         now = now.join(districts, "admin2_code", "left_semi").unionByName(
             now.filter(F.col("admin2_code").isNull()).join(loose_ids, "geonameid", "left_semi")
         )
-        fresh = clean_places(now.select(*GAZETTEER_COLUMNS), self.charter).withColumn("bucket", self._bucket())
+        now.select(*GAZETTEER_COLUMNS).write.mode("overwrite").parquet(self._path("work", "records"))
+        now = self.spark.read.parquet(self._path("work", "records"))
+        fresh = clean_places(now, self.charter).withColumn("bucket", self._bucket())
 
-        touched = (
-            districts.select(F.lit(None).cast("bigint").alias("geonameid"), "admin2_code")
-            .unionByName(loose_ids.select("geonameid", F.lit(None).cast("string").alias("admin2_code")))
-            .select(self._bucket().alias("bucket"))
-            .distinct()
-        )
+        touched = scope.select(self._bucket().alias("bucket")).distinct()
         current = self.current(day - dt.timedelta(days=1))
         current = current.withColumn("bucket", self._bucket())
         kept = (
