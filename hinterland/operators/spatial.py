@@ -178,7 +178,7 @@ def nearest(
     lid, rid = "l_" + left_id, "r_" + right_id
     # Only ids and coordinates travel through the rings; saving them once
     # keeps every ring from recomputing whatever produced the inputs.
-    todo, _ = materialize(
+    todo, remaining = materialize(
         left.select(left_id, "latitude", "longitude").filter(usable_point("latitude", "longitude"))
     )
     targets, n_targets = materialize(
@@ -189,15 +189,14 @@ def nearest(
     while True:
         last = radius >= MAX_DISTANCE_KM
         ring = pairs_within(todo, targets, min(radius, MAX_DISTANCE_KM * (1 + 1e-9)))
-        best = closest_per_left(ring.select(lid, rid, "distance_km"), lid, rid, "distance_km")
+        # Each ring's answers are saved once: the next ring's unresolved
+        # points and the final union both read them instead of redoing the join.
+        best, resolved = materialize(closest_per_left(ring.select(lid, rid, "distance_km"), lid, rid, "distance_km"))
         found.append(best)
-        if last:
-            break
-        todo, remaining = materialize(
-            todo.join(best.select(F.col(lid).alias(left_id)), left_id, "left_anti")
-        )
-        if remaining == 0:
+        remaining -= resolved
+        if last or remaining <= 0:
             break
+        todo = todo.join(best.select(F.col(lid).alias(left_id)), left_id, "left_anti")
         radius = radius * growth
     out = found[0]
     for extra in found[1:]:
