@@ -17,6 +17,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.geo import usable_point
@@ -396,6 +397,59 @@ def scenario_metros(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def catchment_towns_by_scenario(spark: SparkSession, d: str) -> DataFrame:
+    """Every town's final metro under every scenario (NULL metro for an orphan)."""
+    return scenario_run(spark, d).towns().select(
+        "scenario_id", "geonameid", "name", "population", "admin2_code",
+        "metro_id", "metro_name", "distance_km", "iteration_captured",
+    )
+
+
+def metro_growth_curve(spark: SparkSession, d: str) -> DataFrame:
+    """Per metro and round of the default run: people captured so far and the share of its final gain.
+
+    The running total is a window over each metro's rounds, so a partition
+    holds at most one row per round of one metro.
+    """
+    hist = _one(catchment_run(spark, d).history())
+    upto = Window.partitionBy("metro_id").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("metro_id")
+    return (
+        hist.withColumn("cumulative_pop", F.sum("captured_pop").over(upto))
+        .withColumn("cumulative_towns", F.sum("captured_towns").over(upto))
+        .withColumn("final_gain", F.sum("captured_pop").over(whole))
+        .select(
+            "metro_id",
+            "round",
+            "captured_towns",
+            "captured_pop",
+            F.col("cumulative_towns").cast("bigint").alias("cumulative_towns"),
+            F.col("cumulative_pop").cast("bigint").alias("cumulative_pop"),
+            F.try_divide(F.col("cumulative_pop"), F.col("final_gain")).cast("double").alias("share_of_final_gain"),
+        )
+    )
+
+
+def district_catchment_shares(spark: SparkSession, d: str) -> DataFrame:
+    """Per district and metro: the share of the district's town population the metro captured.
+
+    Orphans appear as a NULL metro, so a district's shares add up to 1 when
+    its towns have people.
+    """
+    towns = _one(catchment_run(spark, d).towns()).filter(F.col("admin2_code").isNotNull())
+    per = towns.groupBy("admin2_code", "metro_id").agg(
+        F.count(F.lit(1)).alias("towns"), F.sum("population").alias("town_pop")
+    )
+    totals = towns.groupBy("admin2_code").agg(F.sum("population").alias("district_pop"))
+    return per.join(totals, "admin2_code").select(
+        "admin2_code",
+        "metro_id",
+        "towns",
+        "town_pop",
+        F.try_divide(F.col("town_pop"), F.col("district_pop")).cast("double").alias("share"),
+    )
+
+
 def assign_from_export(spark: SparkSession, d: str) -> DataFrame:
     """The catchment run over the reloaded hand-off file: final metros."""
     return _metros_out(catchment_run(spark, d, source="export"))
