@@ -7,6 +7,7 @@ text so leading zeros survive, and numbers are written in full precision.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,3 +123,21 @@ def reload_rejects(exports: DataFrame) -> DataFrame:
             "reason",
         )
     )
+
+
+def read_places(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Typed places, one per id, from the first hand-off folder in `paths` that exists.
+
+    A missing folder moves on to the next path; any other read error, or no
+    path existing at all, raises instead of returning an empty table.
+    """
+    for path in paths:
+        try:
+            exports = read_places_csv(spark, path)
+            exports.schema  # resolves the path now, so a missing folder is caught here
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e.getCondition() or e):
+                continue
+            raise
+        return reload_places(exports)
+    raise FileNotFoundError(f"no hand-off folder found among {list(paths)}")

@@ -9,7 +9,7 @@ from hinterland.operators.cleaning import CharterList, clean_places, one_row_per
 from hinterland.operators.quality import expect_in_set, expectation_report
 from hinterland.plans.export_job import export_clean_places
 from hinterland.schema import GAZETTEER_COLUMNS, GAZETTEER_SCHEMA
-from hinterland.sources.place_export import read_places_csv, reload_places, reload_rejects
+from hinterland.sources.place_export import read_places, read_places_csv, reload_places, reload_rejects
 from hinterland.sources.tables import read_gazetteer_tsv
 
 CHARTER = CharterList(["Warszawa", "Kraków"], ["Warszawa"])
@@ -101,6 +101,12 @@ def test_hand_off_round_trip(spark, scratch):
     assert set(back) == {1, 2}
     assert back[1].admin2_code == "000264" and back[1].latitude == 52.123456789012345
     assert back[2].name == 'Quote "x", comma'
+    # The first folder that exists is read; with none, the reader raises.
+    missing = os.path.join(scratch, "not-written")
+    again = {r.geonameid: r for r in read_places(spark, [missing, out]).collect()}
+    assert again == back
+    with pytest.raises(FileNotFoundError):
+        read_places(spark, [missing])
 
 
 def test_reload_keeps_first_line_per_id(spark):
