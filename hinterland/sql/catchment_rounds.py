@@ -206,6 +206,36 @@ WHERE t.admin2_code IS NOT NULL
 GROUP BY t.admin2_code, top.metro_id, top.n"""
 )
 
+# Towns never captured, each with its nearest metro by comparing it with every metro.
+ORPHAN_TOWNS = (
+    _RUN
+    + """,
+usable_metros AS (
+  SELECT geonameid, latitude, longitude FROM metros
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+),
+orphans AS (SELECT geonameid, name, population, latitude, longitude FROM final_towns WHERE metro_id IS NULL),
+dist AS (
+  SELECT o.geonameid AS town_id, m.geonameid AS metro_id,
+    2 * 6371.0 * atan2(sqrt(h), sqrt(1 - h)) AS distance_km
+  FROM (
+    SELECT o.geonameid AS oid, m.geonameid AS mid,
+      least(1.0, greatest(0.0,
+        sin(radians(m.latitude - o.latitude) / 2) * sin(radians(m.latitude - o.latitude) / 2)
+        + cos(radians(o.latitude)) * cos(radians(m.latitude))
+          * sin(radians(m.longitude - o.longitude) / 2) * sin(radians(m.longitude - o.longitude) / 2))) AS h
+    FROM orphans o, usable_metros m
+    WHERE o.latitude IS NOT NULL AND o.longitude IS NOT NULL AND NOT isnan(o.latitude) AND NOT isnan(o.longitude)
+  ) x JOIN orphans o ON o.geonameid = x.oid JOIN usable_metros m ON m.geonameid = x.mid
+),
+best AS (
+  SELECT town_id, arg_min(metro_id, (distance_km, metro_id)) AS metro_id, min(distance_km) AS distance_km
+  FROM dist GROUP BY town_id
+)
+SELECT o.geonameid, o.name, o.population, b.metro_id AS nearest_metro_id, b.distance_km AS nearest_distance_km
+FROM orphans o LEFT JOIN best b ON b.town_id = o.geonameid"""
+)
+
 STATEMENTS = {
     "catchment_towns": CATCHMENT_TOWNS,
     "catchment_metros": CATCHMENT_METROS,
@@ -217,4 +247,5 @@ STATEMENTS = {
     "catchment_summary": CATCHMENT_SUMMARY,
     "catchment_population_balance": CATCHMENT_POPULATION_BALANCE,
     "catchment_by_district": CATCHMENT_BY_DISTRICT,
+    "orphan_towns": ORPHAN_TOWNS,
 }
