@@ -236,6 +236,116 @@ SELECT o.geonameid, o.name, o.population, b.metro_id AS nearest_metro_id, b.dist
 FROM orphans o LEFT JOIN best b ON b.town_id = o.geonameid"""
 )
 
+# The scenario statements unroll this many rounds; for a scenarios table that
+# allows more they return no rows, so a comparison fails instead of passing.
+SCENARIO_ROUND_CAP = 19
+
+
+def _scenario_radius(pop: str) -> str:
+    return f"(sc.min_r + (sc.max_r - sc.min_r) * (1.0 - exp(-({pop}) / 1443000.0)))"
+
+
+def _scenario_rounds_sql() -> str:
+    cap = SCENARIO_ROUND_CAP
+    steps = [
+        _with_places("assignable"),
+        """s_sites AS (
+  SELECT sc.scenario_id, a.geonameid, a.name, a.population, a.latitude, a.longitude, a.admin2_code,
+    CASE WHEN a.population >= sc.threshold THEN 'metro' WHEN a.population < sc.threshold THEN 'town' END AS role
+  FROM scenarios sc, assignable a
+)""",
+        """s_pairs AS MATERIALIZED (
+  SELECT x.scenario_id, x.town_id, x.metro_id, x.town_pop, 2 * 6371.0 * atan2(sqrt(x.h), sqrt(1 - x.h)) AS distance_km
+  FROM (
+    SELECT t.scenario_id, t.geonameid AS town_id, m.geonameid AS metro_id, t.population AS town_pop,
+      least(1.0, greatest(0.0,
+        sin(radians(m.latitude - t.latitude) / 2) * sin(radians(m.latitude - t.latitude) / 2)
+        + cos(radians(t.latitude)) * cos(radians(m.latitude))
+          * sin(radians(m.longitude - t.longitude) / 2) * sin(radians(m.longitude - t.longitude) / 2))) AS h
+    FROM s_sites t JOIN s_sites m ON m.scenario_id = t.scenario_id
+    WHERE t.role = 'town' AND m.role = 'metro'
+      AND t.latitude IS NOT NULL AND t.longitude IS NOT NULL AND NOT isnan(t.latitude) AND NOT isnan(t.longitude)
+      AND m.latitude IS NOT NULL AND m.longitude IS NOT NULL AND NOT isnan(m.latitude) AND NOT isnan(m.longitude)
+  ) x JOIN scenarios sc ON sc.scenario_id = x.scenario_id
+  WHERE 2 * 6371.0 * atan2(sqrt(x.h), sqrt(1 - x.h)) <= sc.max_r
+)""",
+        """s_state_0 AS MATERIALIZED (
+  SELECT scenario_id, geonameid AS metro_id, CAST(population AS BIGINT) AS current_pop FROM s_sites WHERE role = 'metro'
+)""",
+        """s_taken_0 AS MATERIALIZED (
+  SELECT CAST(NULL AS INTEGER) AS scenario_id, CAST(NULL AS BIGINT) AS town_id, CAST(NULL AS BIGINT) AS metro_id,
+         CAST(NULL AS BIGINT) AS town_pop, CAST(NULL AS INTEGER) AS round
+  WHERE false
+)""",
+    ]
+    for r in range(1, cap + 1):
+        p = r - 1
+        imp = f"exp(-1.4 * p.distance_km / {_scenario_radius('s.current_pop')})"
+        steps.append(
+            f"""s_caps_{r} AS MATERIALIZED (
+  SELECT p.scenario_id, p.town_id, arg_min(p.metro_id, (-{imp}, p.metro_id)) AS metro_id,
+    any_value(p.town_pop) AS town_pop, {r} AS round
+  FROM s_pairs p
+  JOIN s_state_{p} s ON s.scenario_id = p.scenario_id AND s.metro_id = p.metro_id
+  JOIN scenarios sc ON sc.scenario_id = p.scenario_id
+  WHERE sc.max_rounds >= {r} AND p.distance_km <= {_scenario_radius('s.current_pop')}
+    AND NOT EXISTS (SELECT 1 FROM s_taken_{p} t WHERE t.scenario_id = p.scenario_id AND t.town_id = p.town_id)
+  GROUP BY p.scenario_id, p.town_id
+)"""
+        )
+        steps.append(f"s_taken_{r} AS MATERIALIZED (SELECT * FROM s_taken_{p} UNION ALL SELECT * FROM s_caps_{r})")
+        steps.append(
+            f"""s_state_{r} AS MATERIALIZED (
+  SELECT s.scenario_id, s.metro_id, CAST(s.current_pop + coalesce(g.pop, 0) AS BIGINT) AS current_pop
+  FROM s_state_{p} s LEFT JOIN (
+    SELECT scenario_id, metro_id, sum(town_pop) AS pop FROM s_caps_{r} GROUP BY scenario_id, metro_id) g
+    ON g.scenario_id = s.scenario_id AND g.metro_id = s.metro_id
+)"""
+        )
+    states = " UNION ALL ".join(f"SELECT {r} AS round, * FROM s_state_{r}" for r in range(cap + 1))
+    steps.append(f"s_states AS ({states})")
+    steps.append(
+        f"""s_run AS (
+  SELECT sc.scenario_id, sc.max_rounds, CAST(coalesce(max(t.round), 0) AS INTEGER) AS rounds,
+    coalesce(max(t.round), 0) < sc.max_rounds AS converged
+  FROM scenarios sc LEFT JOIN s_taken_{cap} t ON t.scenario_id = sc.scenario_id
+  WHERE (SELECT max(max_rounds) FROM scenarios) <= {cap}
+  GROUP BY sc.scenario_id, sc.max_rounds
+)"""
+    )
+    return "WITH " + ",\n".join(steps)
+
+
+_SCENARIO_RUN = _scenario_rounds_sql()
+
+# How the run ends under every scenario.
+SCENARIO_SWEEP = (
+    _SCENARIO_RUN
+    + f"""
+SELECT r.scenario_id,
+  (SELECT count(*) FROM s_sites x WHERE x.scenario_id = r.scenario_id AND x.role = 'metro') AS metros,
+  (SELECT count(*) FROM s_taken_{SCENARIO_ROUND_CAP} t WHERE t.scenario_id = r.scenario_id) AS captured,
+  (SELECT count(*) FROM s_sites x WHERE x.scenario_id = r.scenario_id AND x.role = 'town')
+    - (SELECT count(*) FROM s_taken_{SCENARIO_ROUND_CAP} t WHERE t.scenario_id = r.scenario_id) AS orphans,
+  r.rounds, r.converged
+FROM s_run r"""
+)
+
+# Every metro's final state under every scenario; the radius is the one used in the last round run.
+SCENARIO_METROS = (
+    _SCENARIO_RUN
+    + f"""
+SELECT f.scenario_id, f.metro_id, f.current_pop,
+  (SELECT count(*) FROM s_taken_{SCENARIO_ROUND_CAP} t
+   WHERE t.scenario_id = f.scenario_id AND t.metro_id = f.metro_id) AS added_towns,
+  {_scenario_radius('u.current_pop')} AS radius_km
+FROM s_state_{SCENARIO_ROUND_CAP} f
+JOIN s_run r ON r.scenario_id = f.scenario_id
+JOIN scenarios sc ON sc.scenario_id = f.scenario_id
+JOIN s_states u ON u.scenario_id = f.scenario_id AND u.metro_id = f.metro_id
+  AND u.round = least(r.rounds + 1, r.max_rounds) - 1"""
+)
+
 STATEMENTS = {
     "catchment_towns": CATCHMENT_TOWNS,
     "catchment_metros": CATCHMENT_METROS,
@@ -248,4 +358,6 @@ STATEMENTS = {
     "catchment_population_balance": CATCHMENT_POPULATION_BALANCE,
     "catchment_by_district": CATCHMENT_BY_DISTRICT,
     "orphan_towns": ORPHAN_TOWNS,
+    "scenario_sweep": SCENARIO_SWEEP,
+    "scenario_metros": SCENARIO_METROS,
 }
