@@ -346,6 +346,9 @@ JOIN s_states u ON u.scenario_id = f.scenario_id AND u.metro_id = f.metro_id
   AND u.round = least(r.rounds + 1, r.max_rounds) - 1"""
 )
 
+# Final metros of the default run over the reloaded hand-off.
+ASSIGN_FROM_EXPORT = _rounds_sql(_with_places("export_places")) + "\nSELECT * FROM final_metros"
+
 STATEMENTS = {
     "catchment_towns": CATCHMENT_TOWNS,
     "catchment_metros": CATCHMENT_METROS,
@@ -360,4 +363,5 @@ STATEMENTS = {
     "orphan_towns": ORPHAN_TOWNS,
     "scenario_sweep": SCENARIO_SWEEP,
     "scenario_metros": SCENARIO_METROS,
+    "assign_from_export": ASSIGN_FROM_EXPORT,
 }
