@@ -274,7 +274,7 @@ def _scenario_rounds_sql() -> str:
 )""",
         """s_taken_0 AS MATERIALIZED (
   SELECT CAST(NULL AS INTEGER) AS scenario_id, CAST(NULL AS BIGINT) AS town_id, CAST(NULL AS BIGINT) AS metro_id,
-         CAST(NULL AS BIGINT) AS town_pop, CAST(NULL AS INTEGER) AS round
+         CAST(NULL AS DOUBLE) AS distance_km, CAST(NULL AS BIGINT) AS town_pop, CAST(NULL AS INTEGER) AS round
   WHERE false
 )""",
     ]
@@ -284,7 +284,7 @@ def _scenario_rounds_sql() -> str:
         steps.append(
             f"""s_caps_{r} AS MATERIALIZED (
   SELECT p.scenario_id, p.town_id, arg_min(p.metro_id, (-{imp}, p.metro_id)) AS metro_id,
-    any_value(p.town_pop) AS town_pop, {r} AS round
+    arg_min(p.distance_km, (-{imp}, p.metro_id)) AS distance_km, any_value(p.town_pop) AS town_pop, {r} AS round
   FROM s_pairs p
   JOIN s_state_{p} s ON s.scenario_id = p.scenario_id AND s.metro_id = p.metro_id
   JOIN scenarios sc ON sc.scenario_id = p.scenario_id
@@ -349,6 +349,18 @@ JOIN s_states u ON u.scenario_id = f.scenario_id AND u.metro_id = f.metro_id
 # Final metros of the default run over the reloaded hand-off.
 ASSIGN_FROM_EXPORT = _rounds_sql(_with_places("export_places")) + "\nSELECT * FROM final_metros"
 
+# Every town's final metro under every scenario.
+CATCHMENT_TOWNS_BY_SCENARIO = (
+    _SCENARIO_RUN
+    + f"""
+SELECT x.scenario_id, x.geonameid, x.name, x.population, x.admin2_code, t.metro_id, m.name AS metro_name,
+  t.distance_km, t.round AS iteration_captured
+FROM s_sites x
+LEFT JOIN s_taken_{SCENARIO_ROUND_CAP} t ON t.scenario_id = x.scenario_id AND t.town_id = x.geonameid
+LEFT JOIN s_sites m ON m.scenario_id = x.scenario_id AND m.geonameid = t.metro_id AND m.role = 'metro'
+WHERE x.role = 'town' AND (SELECT max(max_rounds) FROM scenarios) <= {SCENARIO_ROUND_CAP}"""
+)
+
 STATEMENTS = {
     "catchment_towns": CATCHMENT_TOWNS,
     "catchment_metros": CATCHMENT_METROS,
@@ -364,4 +376,5 @@ STATEMENTS = {
     "scenario_sweep": SCENARIO_SWEEP,
     "scenario_metros": SCENARIO_METROS,
     "assign_from_export": ASSIGN_FROM_EXPORT,
+    "catchment_towns_by_scenario": CATCHMENT_TOWNS_BY_SCENARIO,
 }
