@@ -361,6 +361,31 @@ LEFT JOIN s_sites m ON m.scenario_id = x.scenario_id AND m.geonameid = t.metro_i
 WHERE x.role = 'town' AND (SELECT max(max_rounds) FROM scenarios) <= {SCENARIO_ROUND_CAP}"""
 )
 
+# Running totals of each metro's captures through the rounds of the default run.
+METRO_GROWTH_CURVE = (
+    _RUN
+    + """
+SELECT metro_id, round, captured_towns, captured_pop,
+  CAST(sum(captured_towns) OVER w AS BIGINT) AS cumulative_towns,
+  CAST(sum(captured_pop) OVER w AS BIGINT) AS cumulative_pop,
+  CAST(sum(captured_pop) OVER w AS DOUBLE) / nullif(sum(captured_pop) OVER (PARTITION BY metro_id), 0)
+    AS share_of_final_gain
+FROM history
+WINDOW w AS (PARTITION BY metro_id ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+)
+
+# Per district and metro (NULL for orphans), the share of the district's town population.
+DISTRICT_CATCHMENT_SHARES = (
+    _RUN
+    + """
+SELECT t.admin2_code, t.metro_id, count(*) AS towns, sum(t.population) AS town_pop,
+  CAST(sum(t.population) AS DOUBLE) / nullif(any_value(d.district_pop), 0) AS share
+FROM final_towns t
+JOIN (SELECT admin2_code, sum(population) AS district_pop FROM final_towns
+      WHERE admin2_code IS NOT NULL GROUP BY admin2_code) d ON d.admin2_code = t.admin2_code
+GROUP BY t.admin2_code, t.metro_id"""
+)
+
 STATEMENTS = {
     "catchment_towns": CATCHMENT_TOWNS,
     "catchment_metros": CATCHMENT_METROS,
@@ -377,4 +402,6 @@ STATEMENTS = {
     "scenario_metros": SCENARIO_METROS,
     "assign_from_export": ASSIGN_FROM_EXPORT,
     "catchment_towns_by_scenario": CATCHMENT_TOWNS_BY_SCENARIO,
+    "metro_growth_curve": METRO_GROWTH_CURVE,
+    "district_catchment_shares": DISTRICT_CATCHMENT_SHARES,
 }
