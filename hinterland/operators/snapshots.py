@@ -32,11 +32,13 @@ def latest_rows(gazetteer: DataFrame) -> DataFrame:
 
     The date counts only when it is a valid yyyy-MM-dd date; otherwise the
     record is older than any dated one. Ties go to the larger population
-    (NULL lowest), then to the smallest feature_code (NULL first).
+    (NULL lowest), then to the smallest feature_code (NULL first); rows still
+    tied go to the smallest record, column by column in dump order (NULL
+    first), so the choice never depends on the order rows arrive in.
     """
     days = F.datediff(parse_iso_date("modification_date"), F.lit(dt.date(1970, 1, 1)))
     pop = F.col("population").cast("decimal(20,0)")
-    key = F.struct(days.isNull(), -days, pop.isNull(), -pop, F.col("feature_code"))
+    key = F.struct(days.isNull(), -days, pop.isNull(), -pop, F.col("feature_code"), _record())
     return (
         gazetteer.groupBy("geonameid")
         .agg(F.min_by(_record(), key).alias("_r"))
