@@ -386,6 +386,13 @@ JOIN (SELECT admin2_code, sum(population) AS district_pop FROM final_towns
 GROUP BY t.admin2_code, t.metro_id"""
 )
 
+# Final metros of the default run over the gazetteer after every daily file:
+# a CTE named gazetteer (the merged table) stands in for the dump upstream.
+CATCHMENT_AFTER_CHANGES = (
+    _rounds_sql("{{merged_full}},\ngazetteer AS (SELECT * FROM merged_full),\n" + _with_places("assignable"))
+    + "\nSELECT * FROM final_metros"
+)
+
 STATEMENTS = {
     "catchment_towns": CATCHMENT_TOWNS,
     "catchment_metros": CATCHMENT_METROS,
@@ -404,4 +411,5 @@ STATEMENTS = {
     "catchment_towns_by_scenario": CATCHMENT_TOWNS_BY_SCENARIO,
     "metro_growth_curve": METRO_GROWTH_CURVE,
     "district_catchment_shares": DISTRICT_CATCHMENT_SHARES,
+    "catchment_after_changes": CATCHMENT_AFTER_CHANGES,
 }
