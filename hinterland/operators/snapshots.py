@@ -38,11 +38,20 @@ def latest_rows(gazetteer: DataFrame) -> DataFrame:
     """
     days = F.datediff(parse_iso_date("modification_date"), F.lit(dt.date(1970, 1, 1)))
     pop = F.col("population").cast("decimal(20,0)")
-    key = F.struct(days.isNull(), -days, pop.isNull(), -pop, F.col("feature_code"), _record())
+    # The record is the last field of the ordering key, so one struct minimum
+    # carries it without keeping a second copy in the aggregation buffer.
+    key = F.struct(
+        days.isNull().alias("undated"),
+        (-days).alias("days"),
+        pop.isNull().alias("no_pop"),
+        (-pop).alias("pop"),
+        F.col("feature_code").alias("code"),
+        _record().alias("r"),
+    )
     return (
         gazetteer.groupBy("geonameid")
-        .agg(F.min_by(_record(), key).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in GAZETTEER_COLUMNS])
+        .agg(F.min(key).alias("_k"))
+        .select(*[F.col(f"_k.r.{c}").alias(c) for c in GAZETTEER_COLUMNS])
     )
 
 
