@@ -8,7 +8,7 @@ from hinterland.plans.incremental_clean import clean_incrementally
 from hinterland.schema import GAZETTEER_COLUMNS, GAZETTEER_SCHEMA, PLACE_COLUMNS
 from hinterland.sources.change_files import applicable_changes
 
-D1, D2, D3 = dt.date(2026, 11, 1), dt.date(2026, 11, 2), dt.date(2026, 11, 3)
+D1, D2, D3, D4 = dt.date(2026, 11, 1), dt.date(2026, 11, 2), dt.date(2026, 11, 3), dt.date(2026, 11, 4)
 CHARTER = CharterList(["Warszawa", "Kraków"], [])
 
 
@@ -57,12 +57,14 @@ def test_each_day_equals_a_full_recompute(spark, scratch):
         ("m2", 5, D2, _line(2, "Wola", 70, "A")),
         # Day 3: only a non-inhabited record changes.
         ("m3", 1, D3, _line(7, "Ruins", 31, "C", "PPLX")),
+        # Day 4: the only line has no usable id (made up for the test), so the day changes nothing.
+        ("m4", 1, D4, "12x\tBroken"),
     ], "file_name string, line_no long, file_date date, line string")
     # Day 1 deletes the shield of district A (its section reappears) and an unknown id.
     deletes = spark.createDataFrame([(1, D1), (99, D1), (4, D2)], "geonameid long, file_date date")
 
     table = clean_incrementally(spark, scratch, base, changes, deletes, CHARTER, buckets=4)
-    for day in (D1, D2, D3):
+    for day in (D1, D2, D3, D4):
         want = clean_places(apply_events(base, applicable_changes(changes), deletes, day), CHARTER)
         assert _rows(table.current(day)) == _rows(want), day
     final = _rows(table.current())
