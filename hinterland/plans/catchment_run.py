@@ -29,7 +29,6 @@ Scale notes:
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -108,26 +107,6 @@ class Scenario:
     max_rounds: int
 
 
-def state_root(spark: SparkSession) -> str:
-    """The shared folder for durable job state: the session's checkpoint folder.
-
-    A cluster must name one (spark.checkpoint.dir) that every executor
-    shares. Only a local-mode session without one gets a private temporary
-    folder, since there the driver's disk is the executors' disk.
-    """
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "no checkpoint folder is set; configure spark.checkpoint.dir "
-            "with a folder all executors share"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="hinterland-state-"))
-    return sc.getCheckpointDir()
-
-
 def scenarios_from_table(scenarios: DataFrame) -> list[Scenario]:
     """Collect a scenario table (size-checked) into validated parameter sets."""
     rows = (
