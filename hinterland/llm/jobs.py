@@ -6,13 +6,19 @@ dataset per table, works on the whole table and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hinterland.llm.bpe import encode_texts
 from hinterland.llm.exact_dedup import exact_duplicates
 from hinterland.llm.mixing import mix_sources
+from hinterland.llm.toxicity import toxicity_score, train_toxicity
 from hinterland.sources.tables import read_table
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document: the row that stays of its group of equal texts, and the text's SHA-256."""
@@ -32,3 +38,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("copies") * F.col("size")).alias("taken"),
         "source",
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: its toxicity score and verdict. One row in five is held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = train_toxicity(docs, labels)
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity_score(docs, model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every document: its number of BPE tokens, and digests of the ids and of the text they decode to."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = encode_texts(docs, os.path.join(folder, WORD_TOKENIZER), decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hinterland.sources.shared_state import state_root
@@ -20,3 +23,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     """`df`, computed once and marked for broadcast if it has at most `max_rows` rows."""
     df = saved(df)
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def ship_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write `content` to the shared folder and have every executor fetch a local copy.
+
+    Returns the name by which tasks find their copy with SparkFiles.get.
+    """
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(state_root(spark))
+    name = f"{hashlib.sha256(content).hexdigest()[:16]}-{name}"
+    target = sc._jvm.org.apache.hadoop.fs.Path(folder, f"{uuid.uuid4().hex}/{name}")
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+    sc.addFile(target.toString())
+    return name
