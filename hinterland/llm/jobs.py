@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hinterland.llm.bpe import encode_texts
 from hinterland.llm.exact_dedup import exact_duplicates
 from hinterland.llm.mixing import mix_sources
+from hinterland.llm.near_dedup import near_duplicates
 from hinterland.llm.toxicity import toxicity_score, train_toxicity
 from hinterland.sources.tables import read_table
 
@@ -62,3 +63,9 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: its group of texts linked by similar sets of word pairs."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_duplicates(docs, width=2)
