@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from hinterland.llm.bpe import encode_texts
 from hinterland.llm.exact_dedup import exact_duplicates
+from hinterland.llm.licenses import license_notices
 from hinterland.llm.mixing import mix_sources
 from hinterland.llm.near_dedup import near_duplicates
+from hinterland.llm.neighbours import nearest_neighbours
 from hinterland.llm.toxicity import toxicity_score, train_toxicity
 from hinterland.sources.tables import read_table
 
@@ -69,3 +71,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document: its group of texts linked by similar sets of word pairs."""
     docs = read_table(spark, tables_dir, "documents")
     return near_duplicates(docs, width=2)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with the words that differ from its template."""
+    return license_notices(read_table(spark, tables_dir, "documents"))
