@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Optional sign and digits: a whole number as written in the dump.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional dot part (or a dot and digits), and
 # an optional exponent: a decimal number with a dot.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A calendar date written yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -50,9 +50,15 @@ def parse_whole_decimal(text) -> Column:
     The value goes through an exact decimal so no digit is lost to a double.
     """
     t = _col(text)
-    exact = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("decimal(38,18)"))
-    as_long = exact.try_cast("bigint")
-    return F.when(exact == as_long.cast("decimal(38,18)"), as_long)
+    number = F.when(t.rlike(DECIMAL_NUMBER), t)
+    fraction = F.regexp_extract(number, r"\.([0-9]*)", 1)
+    digits = F.concat(F.regexp_extract(number, r"^[+-]?([0-9]*)", 1), fraction)
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    significant = F.regexp_replace(digits, r"0+\z", "")
+    # Whole if the places behind the point are all closing zeros.
+    zeros = F.length(digits) - F.length(significant)
+    whole = (significant == "") | (F.length(fraction) - exponent <= zeros)
+    return F.when(whole, number.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def parse_iso_date(text) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from hinterland.plans.catchment_run import (
     scenarios_from_table,
     single_scenario,
 )
-from hinterland.plans.export_job import export_places
+from hinterland.plans.export_job import export_clean_places as write_clean_places
 from hinterland.plans.incremental_clean import clean_incrementally
 from hinterland.plans.quality_gate import gate_report, write_gate_report
 from hinterland.schema import GAZETTEER_COLUMNS
@@ -44,6 +45,8 @@ from hinterland.sources import place_export as PE
 from hinterland.sources.fingerprint import files_fingerprint
 from hinterland.sources.tables import read_charter_cities, read_gazetteer, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 # The day snapshot_as_of rebuilds by default.
 SNAPSHOT_DAY = dt.date(2026, 11, 30)
 
@@ -109,11 +112,11 @@ def removed_by_shield(spark: SparkSession, d: str) -> DataFrame:
 
 
 def export_clean_places(spark: SparkSession, d: str) -> DataFrame:
-    """Batch export: write the exportable clean places as CSV and return the rows written."""
+    """Batch export: write the exportable clean places as CSV, log both counts, return the rows written."""
     out = os.path.join(_state_dir(spark, d, "export", ["gazetteer", "charter_cities"]), "places_csv")
-    rows = K.exportable(K.clean_places(_gaz(spark, d), _charter(spark, d)))
-    export_places(rows, out)
-    return rows
+    counts = write_clean_places(_gaz(spark, d), _charter(spark, d), out)
+    log.info("%d clean places, %d written to %s", counts.clean_rows, counts.written_rows, out)
+    return K.exportable(K.clean_places(_gaz(spark, d), _charter(spark, d)))
 
 
 def assignable_places(spark: SparkSession, d: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from hinterland.functions.geo import MAX_DISTANCE_KM, haversine_from_parts, unit_vector, usable_point
 from hinterland.params import EARTH_RADIUS_KM
+from hinterland.sources.shared_state import state_root
 
 # The 27 offsets of a cube and its neighbours.
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
@@ -152,6 +153,7 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
+    state_root(df.sparkSession)  # makes sure that there is a checkpoint folder
     saved = df.checkpoint()
     df.unpersist()
     return saved, n
@@ -202,8 +204,3 @@ def nearest(
     for extra in found[1:]:
         out = out.unionByName(extra)
     return out
-
-
-def ring_count(start_km: float = 90.0, growth: float = 8.0) -> int:
-    """How many rings `nearest` may search at most."""
-    return 1 + max(0, math.ceil(math.log(MAX_DISTANCE_KM / start_km, growth)))

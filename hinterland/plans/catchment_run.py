@@ -42,6 +42,7 @@ from hinterland.functions.geo import impact, influence_radius_km
 from hinterland.operators.catchment import strongest_metro
 from hinterland.operators.spatial import pairs_within
 from hinterland.params import CatchmentParams, validate
+from hinterland.sources.shared_state import committed
 
 # Scenario tables are parameter lists; more rows than this are refused
 # rather than brought to the driver.
@@ -140,13 +141,6 @@ def _param_column(scenarios: list[Scenario], attr: str, type_name: str):
     return expr
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class CatchmentRun:
     """A catchment assignment over `places` for one or more scenarios.
 
@@ -196,11 +190,9 @@ class CatchmentRun:
         """
         if self._sites is None:
             path = self._path("sites")
-            try:
-                self._sites = self.spark.read.schema(SITES_SCHEMA).parquet(path)
-            except AnalysisException:
+            if not committed(self.spark, path):
                 self._scenario_sites().select(*SITES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-                self._sites = self.spark.read.schema(SITES_SCHEMA).parquet(path)
+            self._sites = self.spark.read.schema(SITES_SCHEMA).parquet(path)
         return self._sites
 
     def _pairs(self) -> DataFrame:
@@ -261,7 +253,7 @@ class CatchmentRun:
             .collect()
         ):
             counts.setdefault(row["round"], {})[row["scenario_id"]] = row["n"]
-        return counts
+        return {r: c for r, c in counts.items() if committed(self.spark, self._path(f"rounds/round={r}"))}
 
     def _replay(self, counts: dict[int, dict[int, int]]):
         """Per scenario: [active, rounds, converged] after the completed rounds."""
@@ -283,7 +275,7 @@ class CatchmentRun:
 
     def run(self) -> "CatchmentRun":
         """Run (or resume) until every scenario has ended; returns self."""
-        if _try_read(self.spark, self._path("status")) is not None:
+        if committed(self.spark, self._path("status")):
             return self
         counts = self._completed_rounds()
         state = self._replay(counts)

@@ -26,6 +26,8 @@ def write_places_csv(places: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -35,8 +37,8 @@ def read_places_csv(spark: SparkSession, path: str) -> DataFrame:
 
     line_no increases with the part number of the file (part-00000, part-00001
     ...) and with the position inside it, so "first line" keeps its meaning
-    across part files. Positions are exact while every part file is read
-    whole (part files below spark.sql.files.maxPartitionBytes).
+    across part files. A part file may be read in several splits: a split's
+    lines count from its byte offset, which no earlier line can reach.
     """
     schema = ", ".join(f"`{c}` string" for c in TEXT_COLUMNS)
     part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1)
@@ -47,7 +49,7 @@ def read_places_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .schema(schema)
         .csv(path)
-        .withColumn("line_no", part_no * F.lit(1 << 33) + within)
+        .withColumn("line_no", part_no * F.lit(1 << 40) + F.col("_metadata.file_block_start") + within)
     )
 
 

@@ -25,3 +25,12 @@ def state_root(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="hinterland-state-"))
     return sc.getCheckpointDir()
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to `path` to the end.
+
+    A stopped write can leave a folder that reads as an empty or partial table.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

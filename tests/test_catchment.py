@@ -1,5 +1,6 @@
 """The iterative catchment assignment on small hand-made scenarios."""
 
+import math
 import os
 
 import pytest
@@ -21,34 +22,40 @@ def _run(spark, scratch, rows, **params):
     return CatchmentRun(spark, _places(spark, rows), single_scenario(p), os.path.join(scratch, "run")).run()
 
 
-FOUR = [
-    (1, "Warsaw", 1_700_000, 52.2297, 21.0122),
-    (2, "Pruszkow", 60_000, 52.16, 20.8),
-    (3, "Lodz", 700_000, 51.7592, 19.456),
-    (4, "OrphanVille", 100, 0.0, 0.0),
-]
+def _pull(km: float, people: int) -> float:
+    """The pull of a metro of so many people on a town so far away, from the stated formulas."""
+    radius = 10 + 80 * (1 - math.exp(-people / 1_443_000))
+    return math.exp(-1.4 * km / radius)
+
+
+DEGREE_KM = math.radians(1) * 6371  # along the equator
 
 
 def test_split_and_first_round(spark):
-    places = _places(spark, FOUR)
+    places = _places(spark, [
+        (5, "Aldra", 900_000, 0.0, 10.0),
+        (6, "Brim", 199_999, 0.0, 10.25),
+        (7, "Cove", 200_000, 0.0, 14.0),
+        (8, "Dell", 40, 0.0, 12.0),
+    ])
     metros, towns = split_by_threshold(places, 200_000)
-    assert {r.name for r in metros.collect()} == {"Warsaw", "Lodz"}
-    assert {r.name for r in towns.collect()} == {"Pruszkow", "OrphanVille"}
-    caps = {r.geonameid: r for r in round_one_captures(places).collect()}
-    assert set(caps) == {2}
-    assert caps[2].metro_id == 1
-    assert caps[2].distance_km == pytest.approx(16.409183, abs=1e-6)
-    assert caps[2].impact == pytest.approx(0.703686, abs=1e-6)
+    assert {r.geonameid for r in metros.collect()} == {5, 7}
+    assert {r.geonameid for r in towns.collect()} == {6, 8}
+    (only,) = round_one_captures(places).collect()
+    assert (only.geonameid, only.metro_id) == (6, 5)
+    assert only.distance_km == pytest.approx(0.25 * DEGREE_KM)
+    assert only.impact == pytest.approx(_pull(0.25 * DEGREE_KM, 900_000))
 
 
-def test_near_small_metro_beats_far_large_one(spark):
-    rows = [(1, "Giant", 1_000_000, 52.0, 21.5), (2, "Dwarf", 250_000, 52.0, 21.05), (99, "Town", 10, 52.0, 21.0)]
-    caps = round_one_captures(_places(spark, rows)).collect()
-    assert [(r.geonameid, r.metro_id) for r in caps] == [(99, 2)]
-    assert caps[0].impact == pytest.approx(0.809883, abs=1e-6)
-    contested = contested_towns(_places(spark, rows)).collect()
-    assert [(r.best_metro_id, r.second_metro_id) for r in contested] == [(2, 1)]
-    assert contested[0].second_impact == pytest.approx(0.383457, abs=1e-6)
+def test_the_stronger_pull_wins_whatever_the_size(spark):
+    places = _places(spark, [
+        (3, "Large", 3_000_000, 0.0, 30.0),
+        (4, "Small", 300_000, 0.0, 30.52),
+        (9, "Between", 70, 0.0, 30.5),
+    ])
+    (row,) = contested_towns(places).collect()
+    assert (row.best_metro_id, row.second_metro_id) == (4, 3)
+    assert row.second_impact == pytest.approx(_pull(0.5 * DEGREE_KM, 3_000_000))
 
 
 def test_farther_metro_can_win(spark):
@@ -121,7 +128,7 @@ def test_invalid_radius_bounds():
 
 
 def test_population_is_conserved(spark, scratch):
-    run = _run(spark, scratch, SNOWBALL + FOUR[:0])
+    run = _run(spark, scratch, SNOWBALL)
     metro_pop = run.metros().agg(F.sum("current_pop")).first()[0]
     orphan_pop = run.towns().filter(F.col("metro_id").isNull()).agg(F.sum("population")).first()[0]
     assert metro_pop + orphan_pop == sum(r[2] for r in SNOWBALL)
