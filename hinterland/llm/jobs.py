@@ -17,12 +17,26 @@ from hinterland.llm.licenses import license_notices
 from hinterland.llm.mixing import mix_sources
 from hinterland.llm.near_dedup import near_duplicates
 from hinterland.llm.neighbours import nearest_neighbours
+from hinterland.llm.repeated_passages import cut_repeated_passages
 from hinterland.llm.toxicity import toxicity_score, train_toxicity
 from hinterland.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: how much of it repeats elsewhere, and a digest of the rest."""
+    cut = cut_repeated_passages(read_table(spark, tables_dir, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document: the row that stays of its group of equal texts, and the text's SHA-256."""
     docs = read_table(spark, tables_dir, "documents")
