@@ -23,22 +23,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.shared import saved
+from hinterland.llm.shared import stored
 from hinterland.llm.shingles import mix
 from hinterland.llm.suffix_sort import suffix_array
 
 WINDOW = 200
-CORE = 100
+CORE = 50
 GROUP_LIMIT = 500
 #: Bytes of a text that are hashed at a time; a place in them fits into PLACE_BITS.
-PIECE = 1 << 19
+PIECE = 1 << 16
 PLACE_BITS = np.uint64((1 << 20) - 1)
+ROWS_AT_ONCE = 100_000
 
 BYTE_CODE = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 
 TEXT_KEY = ["doc", "text_hash"]
-STRETCH = "doc long, text_hash long, start int, width int"
+STRETCH = "doc long, text_hash int, start int, width int"
 
 Batches = Iterator[pd.DataFrame]
 
@@ -58,12 +59,15 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(
         "doc_id",
         F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc"),
-        F.xxhash64("text", "doc_id").alias("text_hash"),
+        F.hash("text").alias("text_hash"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("body"),
     )
     long_texts = texts.where(F.octet_length("body") >= WINDOW).drop("doc_id")
-    stretches = saved(long_texts.mapInPandas(_stretches, f"{STRETCH}, core int, anchor long, content long"))
-    different = saved(
+    every = stored(long_texts.mapInPandas(_stretches, f"{STRETCH}, core int, anchor long, content long"))
+    # Most anchors occur once, and nothing in their stretches repeats.
+    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    stretches = stored(every.join(shared, "anchor", "left_semi"))
+    different = stored(
         stretches.groupBy("anchor", "content").agg(
             F.count(F.lit(1)).alias("n"),
             F.min(F.struct(*TEXT_KEY, "start", "width", "core")).alias("first"),
@@ -72,7 +76,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     copied = stretches.join(different.where("n > 1").select("anchor", "content"), ["anchor", "content"])
 
     sharing = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    compared = saved(_with_strings(different.join(sharing, "anchor").select("anchor", "members", "n", "first.*"), long_texts))
+    compared = stored(_with_strings(different.join(sharing, "anchor").select("anchor", "members", "n", "first.*"), long_texts))
     small = (
         compared.where(F.col("members") <= GROUP_LIMIT)
         .groupBy("anchor")
@@ -131,19 +135,25 @@ def stretches_of(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _stretches(batches: Batches) -> Batches:
     for batch in batches:
-        for doc, text_hash, body in zip(batch["doc"], batch["text_hash"], batch["body"]):
-            for start, width, core, anchor, content in stretches_of(body):
-                yield pd.DataFrame(
-                    {
-                        "doc": doc,
-                        "text_hash": text_hash,
-                        "start": start,
-                        "width": width,
-                        "core": core,
-                        "anchor": anchor,
-                        "content": content,
-                    }
-                )
+        owners, parts, rows = [], [], 0
+        for owner, body in enumerate(batch["body"]):
+            for part in stretches_of(body):
+                owners.append(np.full(len(part[0]), owner))
+                parts.append(part)
+                rows += len(part[0])
+                if rows > ROWS_AT_ONCE:
+                    yield _table(batch, owners, parts)
+                    owners, parts, rows = [], [], 0
+        if parts:
+            yield _table(batch, owners, parts)
+
+
+def _table(batch: pd.DataFrame, owners: list[np.ndarray], parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """The stretches of several texts of `batch`, each with its text's key."""
+    table = batch[TEXT_KEY].take(np.concatenate(owners))
+    for name, values in zip(["start", "width", "core", "anchor", "content"], zip(*parts)):
+        table[name] = np.concatenate(values)
+    return table
 
 
 def _with_strings(stretches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -153,11 +163,15 @@ def _with_strings(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                found = pd.DataFrame({name: getattr(row, name) for name in fields})
-                found["string"] = [row.body[s : s + w] for s, w in zip(found["start"], found["width"])]
-                found["doc"], found["text_hash"] = row.doc, row.text_hash
-                yield found
+            found = batch[TEXT_KEY].take(np.repeat(np.arange(len(batch)), batch["start"].map(len)))
+            for name in fields:
+                found[name] = np.concatenate(batch[name].to_list())
+            found["string"] = [
+                body[s : s + w]
+                for body, starts, widths in zip(batch["body"], batch["start"], batch["width"])
+                for s, w in zip(starts.tolist(), widths.tolist())
+            ]
+            yield found
 
     # Rows that repeat both id and text would bring the same stretch twice.
     joined = wanted.join(texts, TEXT_KEY).select(*TEXT_KEY, "body", *[f"wanted.{name}" for name in fields])

@@ -19,6 +19,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like `saved`, but as a compressed table: smaller on disk, slower to write."""
+    path = f"{state_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """`df`, computed once and marked for broadcast if it has at most `max_rows` rows."""
     df = saved(df)
