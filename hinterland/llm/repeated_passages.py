@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -184,16 +185,21 @@ def repeated_windows(strings: list[bytes], cores: list[int]) -> list[np.ndarray]
     """Per string: where the windows start that also occur elsewhere in `strings`.
 
     Every string holds the same CORE bytes, from its place in `cores` on, and all its
-    windows contain them. One symbol stands for them in the suffix array.
+    windows contain them. One symbol stands for them in the suffix array. What no other
+    string shares, to the left or the right of them, is left out beforehand.
     """
     text: list[int] = []
     owner: list[tuple[int, int] | None] = []
     width = WINDOW - CORE + 1
-    for number, (string, core) in enumerate(zip(strings, cores)):
-        symbols = [*(b + 2 for b in string[:core]), 258, *(b + 2 for b in string[core + CORE :]), 1]
-        text += symbols
-        whole = len(symbols) - width
-        owner += [(number, i) for i in range(whole)] + [None] * width
+    lefts = _shared_lengths([string[:core][::-1] for string, core in zip(strings, cores)])
+    rights = _shared_lengths([string[core + CORE :] for string, core in zip(strings, cores)])
+    for number, (string, core, left, right) in enumerate(zip(strings, cores, lefts, rights)):
+        whole = left + CORE + right - WINDOW + 1
+        if whole < 1:
+            continue
+        first, after = core - left, core + CORE
+        text += [*(b + 2 for b in string[first:core]), 258, *(b + 2 for b in string[after : after + right]), 1]
+        owner += [(number, first + i) for i in range(whole)] + [None] * width
     text.append(0)
     owner.append(None)
     found: list[list[int]] = [[] for _ in strings]
@@ -205,6 +211,16 @@ def repeated_windows(strings: list[bytes], cores: list[int]) -> list[np.ndarray]
     return [np.unique(np.array(places, np.int64)) for places in found]
 
 
+def _shared_lengths(parts: list[bytes]) -> list[int]:
+    """Per part: the longest beginning that another part has too."""
+    lengths = [0] * len(parts)
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    for a, b in zip(order, order[1:]):
+        shared = len(commonprefix([parts[a], parts[b]]))
+        lengths[a], lengths[b] = max(lengths[a], shared), max(lengths[b], shared)
+    return lengths
+
+
 def _repeats_in_groups(batches: Batches) -> Batches:
     for batch in batches:
         rows = []
