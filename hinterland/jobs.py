@@ -16,6 +16,7 @@ import datetime as dt
 import hashlib
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
@@ -465,7 +466,13 @@ def catchment_after_changes(spark: SparkSession, d: str) -> DataFrame:
 
 # -- daily files ---------------------------------------------------------
 def parse_change_lines(spark: SparkSession, d: str) -> DataFrame:
-    """Typed rows of the daily modification lines that carry a usable id."""
+    """Typed rows of the daily modification lines that carry a usable id.
+
+    Lines without one are written, with the reason, to a new folder under the state folder.
+    """
+    state = _state_dir(spark, d, "change-lines", ["gazetteer_changes"])
+    unusable = CF.quarantine(_changes(spark, d)).where("reason = 'bad_id'")
+    unusable.write.parquet(os.path.join(state, uuid.uuid4().hex, "quarantine"))
     return CF.parse_change_lines(_changes(spark, d))
 
 
@@ -482,14 +489,15 @@ def latest_snapshot_rows(spark: SparkSession, d: str) -> DataFrame:
 def apply_daily_changes(spark: SparkSession, d: str) -> DataFrame:
     """The current gazetteer: the dump merged with every daily file, one record per id.
 
-    The merged table and the quarantined lines are written under the state
-    folder (replacing earlier output, so a rerun changes nothing) and the
+    The merged table and the quarantined lines are written to a new folder under
+    the state folder, so tables that earlier runs returned stay readable, and the
     merged table is returned as read back.
     """
     state = _state_dir(spark, d, "merged", ["gazetteer", "gazetteer_changes", "gazetteer_deletes"])
+    state = os.path.join(state, uuid.uuid4().hex)
     merged_path = os.path.join(state, "gazetteer")
-    CF.quarantine(_changes(spark, d)).write.mode("overwrite").parquet(os.path.join(state, "quarantine"))
-    _merged(spark, d).write.mode("overwrite").parquet(merged_path)
+    CF.quarantine(_changes(spark, d)).write.parquet(os.path.join(state, "quarantine"))
+    _merged(spark, d).write.parquet(merged_path)
     return spark.read.parquet(merged_path).select(*GAZETTEER_COLUMNS)
 
 
@@ -585,8 +593,8 @@ def clean_places_incremental(spark: SparkSession, d: str) -> DataFrame:
     The table lives under the state folder; days already applied are skipped,
     so running again after new files only processes the new days.
     """
-    tables = ["gazetteer", "gazetteer_changes", "gazetteer_deletes", "charter_cities"]
-    state = _state_dir(spark, d, "clean-incremental", tables)
+    # The daily files are no part of the name: new days continue the same table.
+    state = _state_dir(spark, d, "clean-incremental", ["gazetteer", "charter_cities"])
     table = clean_incrementally(
         spark, state, S.latest_rows(_gaz(spark, d)), _changes(spark, d), _deletes(spark, d), _charter(spark, d)
     )
