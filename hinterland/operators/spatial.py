@@ -132,16 +132,16 @@ def pairs_within(
     )
 
 
-def closest_per_left(pairs: DataFrame, left_id: str, right_id: str, distance_col: str) -> DataFrame:
-    """For each left id, the right id at the smallest distance, ties to the lowest right id."""
+def closest_per_left(pairs: DataFrame, left_key: list[str], right_id: str, distance_col: str) -> DataFrame:
+    """For each left key, the right id at the smallest distance, ties to the lowest right id."""
     best = F.min_by(
         F.struct(F.col(right_id).alias("rid"), F.col(distance_col).alias("d")),
         F.struct(F.col(distance_col), F.col(right_id)),
     )
     return (
-        pairs.groupBy(left_id)
+        pairs.groupBy(*left_key)
         .agg(best.alias("_b"))
-        .select(left_id, F.col("_b.rid").alias(right_id), F.col("_b.d").alias(distance_col))
+        .select(*left_key, F.col("_b.rid").alias(right_id), F.col("_b.d").alias(distance_col))
     )
 
 
@@ -165,7 +165,7 @@ def nearest(
     left_id: str = "geonameid",
     right_id: str = "geonameid",
     start_km: float = 90.0,
-    growth: float = 8.0,
+    growth: float = 4.0,
 ) -> DataFrame:
     """Nearest right point of every left point, however far.
 
@@ -176,15 +176,20 @@ def nearest(
     within the ring's radius was compared. Only the points still unresolved
     move on to the next ring; they are saved each ring, so the plan stays
     linear in the number of rings.
+
+    Rows that share their coordinates, such as records without a true
+    position at (0, 0), are searched for once and share the answer.
     """
-    lid, rid = "l_" + left_id, "r_" + right_id
-    # Only ids and coordinates travel through the rings; saving them once
-    # keeps every ring from recomputing whatever produced the inputs.
-    todo, remaining = materialize(
+    rid, spot = "r_" + right_id, ["l_latitude", "l_longitude"]
+    # Saving the inputs once keeps every ring from recomputing whatever produced them.
+    points, _ = materialize(
         left.select(left_id, "latitude", "longitude").filter(usable_point("latitude", "longitude"))
     )
+    todo, remaining = materialize(points.select("latitude", "longitude").distinct())
     targets, n_targets = materialize(
-        right.select(right_id, "latitude", "longitude").filter(usable_point("latitude", "longitude"))
+        right.filter(usable_point("latitude", "longitude"))
+        .groupBy("latitude", "longitude")
+        .agg(F.min(right_id).alias(right_id))
     )
     found = []
     radius = float(start_km) if n_targets else MAX_DISTANCE_KM
@@ -193,14 +198,17 @@ def nearest(
         ring = pairs_within(todo, targets, min(radius, MAX_DISTANCE_KM * (1 + 1e-9)))
         # Each ring's answers are saved once: the next ring's unresolved
         # points and the final union both read them instead of redoing the join.
-        best, resolved = materialize(closest_per_left(ring.select(lid, rid, "distance_km"), lid, rid, "distance_km"))
+        best, resolved = materialize(closest_per_left(ring.select(*spot, rid, "distance_km"), spot, rid, "distance_km"))
+        best = best.withColumnsRenamed({"l_latitude": "latitude", "l_longitude": "longitude"})
         found.append(best)
         remaining -= resolved
         if last or remaining <= 0:
             break
-        todo = todo.join(best.select(F.col(lid).alias(left_id)), left_id, "left_anti")
+        todo = todo.join(best, ["latitude", "longitude"], "left_anti")
         radius = radius * growth
-    out = found[0]
+    answers = found[0]
     for extra in found[1:]:
-        out = out.unionByName(extra)
-    return out
+        answers = answers.unionByName(extra)
+    return points.join(answers, ["latitude", "longitude"]).select(
+        F.col(left_id).alias("l_" + left_id), rid, "distance_km"
+    )
