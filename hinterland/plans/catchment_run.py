@@ -16,7 +16,7 @@ Scale notes:
 * Distances are computed once. No radius exceeds a scenario's max_r, so the
   pairs within max_r hold everything a round can use. They come from the
   cube-cell equi-join of `hinterland.operators.spatial`, are hash-partitioned
-  by (scenario_id, town_id) and checkpointed; each round's anti-join with
+  by (scenario_id, town_id) and persisted; each round's anti-join with
   earlier captures, join with the current radii and arg-max per town then
   run without moving the pairs again.
 * Each round writes its captures and the metros' history into the run
@@ -204,21 +204,41 @@ class CatchmentRun:
         instead of shuffling the pairs again. The lineage is a single join and
         never grows with the rounds, so a lost executor just recomputes its
         partitions.
+
+        One distance join serves every scenario: it takes each place that is a
+        town, or a metro, under any of them, and a pair then goes to the
+        scenarios whose threshold parts the two and whose reach spans them.
         """
-        sites = self.sites()
-        towns = sites.filter(F.col("role") == "town").select(
-            "scenario_id", "geonameid", "latitude", "longitude", F.col("population").alias("town_pop")
+        sc = self.scenarios
+        # Every scenario holds the same places.
+        places = self.sites().filter(F.col("scenario_id") == sc[0].scenario_id)
+        point = ("geonameid", "latitude", "longitude", "population")
+        towns = places.filter(F.col("population") < max(s.threshold for s in sc)).select(*point)
+        metros = places.filter(F.col("population") >= min(s.threshold for s in sc)).select(*point)
+        limits = F.array(
+            *[
+                F.struct(
+                    F.lit(s.scenario_id).alias("scenario_id"),
+                    F.lit(s.threshold).cast("bigint").alias("threshold"),
+                    F.lit(s.max_r).alias("max_r"),
+                )
+                for s in sc
+            ]
         )
-        metros = sites.filter(F.col("role") == "metro").select("scenario_id", "geonameid", "latitude", "longitude")
-        reach = max(s.max_r for s in self.scenarios)
         pairs = (
-            pairs_within(towns, metros, reach, keys=KEY, limit=_param_column(self.scenarios, "max_r", "double"))
+            pairs_within(towns, metros, max(s.max_r for s in sc))
+            .select("*", F.inline(limits))
+            .filter(
+                (F.col("l_population") < F.col("threshold"))
+                & (F.col("r_population") >= F.col("threshold"))
+                & (F.col("distance_km") <= F.col("max_r"))
+            )
             .select(
                 "scenario_id",
                 F.col("l_geonameid").alias("town_id"),
                 F.col("r_geonameid").alias("metro_id"),
                 "distance_km",
-                F.col("l_town_pop").alias("town_pop"),
+                F.col("l_population").alias("town_pop"),
             )
         )
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -343,7 +363,8 @@ class CatchmentRun:
             .filter(F.col("distance_km") <= F.col("radius_km"))
             .withColumn("impact", impact("distance_km", "radius_km"))
         )
-        winners = strongest_metro(scored, keys=KEY, carry=("town_pop",))
+        # Both the captures and the metros' gains read the winners.
+        winners = strongest_metro(scored, keys=KEY, carry=("town_pop",)).persist(StorageLevel.MEMORY_AND_DISK)
         gains = winners.groupBy("scenario_id", "metro_id").agg(
             F.count(F.lit(1)).alias("captured_towns"), F.sum("town_pop").alias("captured_pop")
         )
@@ -365,6 +386,7 @@ class CatchmentRun:
         )
         out.write.mode("overwrite").parquet(self._path("rounds", f"round={r}"))
         metrics = obs.get
+        winners.unpersist()
         return {sid: int(metrics.get(f"s{sid}", 0) or 0) for sid in active}
 
     # -- results ---------------------------------------------------------
