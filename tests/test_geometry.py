@@ -90,6 +90,8 @@ def test_pairs_within_equals_brute_force(spark):
 def test_nearest_equals_brute_force(spark):
     rng = random.Random(3)
     left = [(i, rng.uniform(-80, 80), rng.uniform(-180, 180)) for i in range(120)] + [(500, None, 0.0)]
+    # Records without a true position share one point, far from every target.
+    left += [(10_000 + i, 0.0, 0.0) for i in range(2000)]
     right = [(1000 + j, rng.uniform(40, 60), rng.uniform(0, 30)) for j in range(7)]
     schema = "geonameid long, latitude double, longitude double"
     res = nearest(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect()
