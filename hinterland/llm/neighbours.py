@@ -120,17 +120,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     members = saved(
         points_once.mapInPandas(listed(COPIES, BOUNDARY), columns).withColumn("list", F.explode("lists")).drop("lists")
     )
-    # Long lists are read in blocks; there are MAX_LISTS lists at most.
-    blocks = members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    blocks = F.broadcast(blocks)
-    members = members.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    asked = (
-        _usable(queries)
-        .mapInPandas(listed(PROBES, REACH), columns)
-        .withColumn("list", F.explode("lists"))
-        .join(blocks, "list")
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))))
-    )
+    asked = saved(_usable(queries).mapInPandas(listed(PROBES, REACH), columns))
+    asked = asked.withColumn("list", F.explode("lists")).drop("lists")
+    # A list's vectors and its queries are both dealt into blocks, so that no task holds
+    # all of a list that most vectors or most queries go to.
+    sizes = _blocks(members, "block").join(_blocks(asked, "turn"), "list")
+    sizes = F.broadcast(sizes)  # MAX_LISTS rows at most
+    members = _deal(members.join(sizes, "list"), own="block", every="turn")
+    asked = _deal(asked.join(sizes, "list"), own="turn", every="block")
 
     def compare(asking: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -143,14 +140,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[order], "score": distance[order]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    groups = asked.select("list", "block", "vec_id", "embedding").groupBy("list", "block")
-    near = groups.cogroup(members.select("list", "block", "vec_id", "embedding").groupBy("list", "block"))
+    key = ("list", "block", "turn")
+    groups = asked.select(*key, "vec_id", "embedding").groupBy(*key)
+    near = groups.cogroup(members.select(*key, "vec_id", "embedding").groupBy(*key))
     found = near.applyInPandas(compare, "query_id long, vec_id long, score double")
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = once.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _blocks(rows: DataFrame, name: str) -> DataFrame:
+    """Per list, how many blocks of about BLOCK_ROWS its rows fill, as `<name>s`."""
+    return rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("long").alias(f"{name}s"))
+
+
+def _deal(rows: DataFrame, own: str, every: str) -> DataFrame:
+    """Each row in one block of its own side, once for every block of the other side."""
+    others = F.sequence(F.lit(0).cast("long"), F.col(f"{every}s") - 1)
+    return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s"))).withColumn(every, F.explode(others))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))

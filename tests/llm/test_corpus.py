@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from hinterland.llm import neighbours
 from hinterland.llm.bpe import encode_texts
 from hinterland.llm.exact_dedup import exact_duplicates
 from hinterland.llm.lexicon import Lexicon, compile_lexicon
@@ -102,6 +103,18 @@ def test_neighbours_skip_unusable_vectors_and_break_ties_by_id(spark):
         (2, 1, 1, 0.0), (2, 2, 3, 0.0), (2, 3, 4, 5**0.5)]
 
 
+def test_neighbours_of_a_list_read_in_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 7)
+    points = np.random.default_rng(4).integers(1, 9, (60, 3)).astype(float)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id < 20"), k=4).collect()
+    assert len(found) == 80
+    for query in range(20):
+        distance = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        want = [i for i in np.lexsort((np.arange(60), distance)) if i != query][:4]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == want
+
+
 def test_quotes_lead_back_to_their_writers(spark):
     texts = ["First question?", "An answer.\n\n> first   QUESTION?", "More.\n> An answer.\n>> First question?", None, "Alone"]
     messages = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
