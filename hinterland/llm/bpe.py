@@ -39,6 +39,7 @@ class WordEncoder:
         self.tokenizer = tokenizer
         self.lexicon = lexicon
         self.remembered: dict[bytes, bytes] = {}
+        self.frequent: dict[bytes, bytes] = {}
         size = tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = [tokenizer.id_to_token(i) for i in range(size)]
 
@@ -60,9 +61,13 @@ class WordEncoder:
             ids = self.lexicon.find(word) if len(word) <= MAX_WORD_BYTES else None
             if ids is None:
                 ids = array("I", merge_word(self.tokenizer, word)).tobytes()
+            else:
+                self.frequent[word] = ids
             if len(word) <= MAX_WORD_BYTES:
-                if len(self.remembered) >= REMEMBERED_WORDS:
+                # Rare words are forgotten when they are too many; the lexicon's words stay.
+                if len(self.remembered) >= REMEMBERED_WORDS + len(self.frequent):
                     self.remembered.clear()
+                    self.remembered.update(self.frequent)
                 self.remembered[word] = ids
         return ids
 
