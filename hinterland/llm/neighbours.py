@@ -24,11 +24,18 @@ MAX_LISTS = 4096
 #: A vector joins lists up to this many times farther than its nearest centroid, COPIES at most.
 BOUNDARY = 1.1
 COPIES = 4
-#: A query reads lists up to this many times farther than its nearest centroid, PROBES at most.
+#: A query reads lists up to this many times farther than its nearest centroid: PROBES at most,
+#: or this share of all lists if that is more. Where vectors spread evenly, a query's neighbours
+#: lie in a nearly constant share of the lists, however many there are.
 REACH = 1.6
 PROBES = 32
+PROBE_SHARE = 0.25
 DEGREE = 16
 BLOCK_ROWS = 2000
+#: Vectors that are compared with the centroids at a time.
+ROWS_AT_ONCE = 500
+#: Numbers that a comparison of queries and vectors holds at a time.
+NUMBERS_AT_ONCE = 1 << 20
 
 
 class CentroidGraph:
@@ -44,6 +51,10 @@ class CentroidGraph:
     def search(self, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """Per vector, the `most` nearest centroids found and their distances, nearest first."""
         width = min(max(most, DEGREE), len(self.centroids))
+        if width * DEGREE >= len(self.centroids):  # so many links lead nearly everywhere
+            every = np.broadcast_to(np.arange(len(self.centroids)), (len(vectors), len(self.centroids)))
+            ids, squares = self._nearest(vectors, every, width)
+            return ids[:, :most], np.sqrt(squares[:, :most])
         found = np.broadcast_to(self.starts, (len(vectors), len(self.starts)))
         best = self._nearest(vectors, found, width)
         while True:
@@ -109,10 +120,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     def listed(most: int, ratio: float):
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if len(batch):
-                    ids, distance = graph.value.search(np.stack(batch["embedding"]).astype(np.float64), most)
+                for start in range(0, len(batch), ROWS_AT_ONCE):
+                    rows = batch.iloc[start : start + ROWS_AT_ONCE]
+                    ids, distance = graph.value.search(np.stack(rows["embedding"]).astype(np.float64), most)
                     near = distance <= distance[:, :1] * ratio + 1e-9
-                    yield batch.assign(lists=[list(i[n]) for i, n in zip(ids, near)])
+                    yield rows.assign(lists=[list(i[n]) for i, n in zip(ids, near)])
 
         return place
 
@@ -120,7 +132,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     members = saved(
         points_once.mapInPandas(listed(COPIES, BOUNDARY), columns).withColumn("list", F.explode("lists")).drop("lists")
     )
-    asked = saved(_usable(queries).mapInPandas(listed(PROBES, REACH), columns))
+    probes = max(PROBES, round(lists * PROBE_SHARE))
+    asked = saved(_usable(queries).mapInPandas(listed(probes, REACH), columns))
     asked = asked.withColumn("list", F.explode("lists")).drop("lists")
     # A list's vectors and its queries are both dealt into blocks, so that no task holds
     # all of a list that most vectors or most queries go to.
@@ -132,12 +145,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     def compare(asking: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asking) and len(block):
+            block = block.sort_values("vec_id")  # a stable order by distance then leaves ties to the smaller id
             ids, matrix = block["vec_id"].to_numpy(), np.stack(block["embedding"])
-            for query, vector in zip(asking["vec_id"], asking["embedding"]):
-                distance = np.sqrt(((matrix - vector) ** 2).sum(axis=1))
-                order = np.lexsort((ids, distance))[: k + 1]
-                order = order[ids[order] != query]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[order], "score": distance[order]}))
+            queries, vectors = asking["vec_id"].to_numpy(), np.stack(asking["embedding"])
+            step = max(1, NUMBERS_AT_ONCE // matrix.size)
+            for start in range(0, len(queries), step):
+                distance = np.sqrt(((matrix - vectors[start : start + step, None]) ** 2).sum(axis=2))
+                order = np.argsort(distance, axis=1, kind="stable")[:, : k + 1]
+                near = pd.DataFrame(
+                    {
+                        "query_id": np.repeat(queries[start : start + step], order.shape[1]),
+                        "vec_id": ids[order].ravel(),
+                        "score": np.take_along_axis(distance, order, axis=1).ravel(),
+                    }
+                )
+                found.append(near[near["query_id"] != near["vec_id"]])
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     key = ("list", "block", "turn")

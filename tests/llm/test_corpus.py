@@ -115,6 +115,18 @@ def test_neighbours_of_a_list_read_in_blocks_equal_brute_force(spark, monkeypatc
         assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == want
 
 
+def test_neighbours_are_found_however_many_lists_there_are(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 10)
+    points = np.random.default_rng(6).normal(size=(8000, 24))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(vectors, vectors.where("vec_id < 100")).collect()}
+    hits = 0
+    for query in range(100):
+        distance = ((points - points[query]) ** 2).sum(axis=1)
+        hits += sum((query, i) in found for i in np.argsort(distance)[1:11])
+    assert hits >= 900
+
+
 def test_quotes_lead_back_to_their_writers(spark):
     texts = ["First question?", "An answer.\n\n> first   QUESTION?", "More.\n> An answer.\n>> First question?", None, "Alone"]
     messages = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
