@@ -32,7 +32,35 @@ def exact_duplicates(
     go. A NULL id is smaller than any other. No other input column is read, so
     further columns may have any name. An empty table gives an empty result.
     """
-    body = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    extra = carry or {}
+    grouped = _grouped(docs, id_col, text_col, extra)
+    return grouped.select("doc_id", "keep_id", "group_size", "kept", *extra)
+
+
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` without the rows whose text a row with a larger id repeats.
+
+    Every row is judged by its id and its own text, so rows that share an id, or
+    have none, do not share the fate of each other's texts. Rows with a NULL id
+    are kept when no other row has their text.
+    """
+    # Every text that is repeated has its full hash as its key.
+    dropped = (
+        _grouped(docs, id_col, text_col, {})
+        .where(~F.col("kept"))
+        .select(F.col("doc_id").alias("__gone"), F.col("k").alias("__gone_text"))
+    )
+    same_row = F.col(id_col).eqNullSafe(F.col("__gone")) & (F.sha2(_body(text_col), 256) == F.col("__gone_text"))
+    return docs.join(dropped.distinct(), same_row, "left_anti")
+
+
+def _body(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, extra: dict[str, Column]) -> DataFrame:
+    """The rows of `exact_duplicates` with k, the key of their text."""
+    body = _body(text_col)
     length = F.octet_length(body)
     prefix = F.xxhash64(length, F.substring(body, 1, PREFIX_CHARS))
 
@@ -40,7 +68,6 @@ def exact_duplicates(
     long_enough = _flag(docs, same_length, F.xxhash64(length))
     same_prefix = _slots_of_repeats(long_enough.where("__hit").select(prefix.alias("k")))
 
-    extra = carry or {}
     hashed = _flag(docs, same_prefix, prefix).select(
         F.col(id_col).alias("doc_id"),
         F.when(F.col("__hit"), F.sha2(body, 256)).otherwise(prefix.cast("string")).alias("k"),
@@ -50,6 +77,7 @@ def exact_duplicates(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
     return hashed.join(groups, "k").select(
+        "k",
         "doc_id",
         "keep_id",
         "group_size",
@@ -58,17 +86,6 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` without the rows whose text a row with a larger id repeats.
-
-    Rows with a NULL id are kept when no other row has their text.
-    """
-    dropped = (
-        exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__gone"))
-    )
-    return docs.join(dropped.distinct(), F.col(id_col).eqNullSafe(F.col("__gone")), "left_anti")
-
-
 def _slot(key: Column) -> Column:
     return F.pmod(key, F.lit(FILTER_SLOTS))
 

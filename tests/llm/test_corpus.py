@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from hinterland.llm import neighbours
 from hinterland.llm.bpe import encode_texts
-from hinterland.llm.exact_dedup import exact_duplicates
+from hinterland.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from hinterland.llm.lexicon import Lexicon, compile_lexicon
 from hinterland.llm.licenses import NoticeFinder, TEMPLATES
 from hinterland.llm.mixing import mix_sources, take_mix
@@ -35,6 +35,15 @@ def test_equal_texts_keep_the_largest_id(spark):
     assert exact_duplicates(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_are_dropped_by_row_where_ids_are_missing_or_repeat(spark):
+    rows = [(None, "copied"), (None, "unique"), (None, None), (1, "copied"), (1, "other"), (2, "copied"), (2, "more")]
+    docs = spark.createDataFrame([(i, t, "a", "x") for i, t in rows], DOCS)
+    left = drop_exact_duplicates(docs)
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in left.collect()} == {
+        (None, "unique"), (None, None), (1, "other"), (2, "copied"), (2, "more")}
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (i % 7), s, "x") for i, s in enumerate("aab" * 40)] + [(500, None, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
