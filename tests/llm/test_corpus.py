@@ -160,6 +160,21 @@ def test_notices_need_the_right_version():
     assert finder.find("A licence to kill time.") is None
 
 
+def test_notices_are_found_in_full_texts_headings_and_wrapped_lines():
+    finder = NoticeFinder(TEMPLATES)
+
+    def names(text):
+        return [notice[1] for notice in finder.notices(text)]
+
+    for name, wordings in TEMPLATES.items():
+        for wording in wordings:
+            assert names(f"Some words.\n\n{wording}\n\nMore words.") == [name], wording
+    assert names("MIT License\n\nCopyright (c) 2020 A. Writer") == ["MIT"]
+    assert names("// SPDX-License-Identifier: MIT") == ["MIT"]
+    assert names("# Licensed under the Apache License,\n# Version 2.0") == ["Apache-2.0"]
+    assert names("Released under the MIT License. Docs: licensed under CC BY 4.0.") == ["MIT", "CC-BY-4.0"]
+
+
 def test_toxic_words_are_learned():
     clean = [f"the weather in town {i} is mild and the road is open" for i in range(40)]
     rude = [f"{t} you horrible blockhead" for t in clean[:20]]
