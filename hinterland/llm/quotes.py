@@ -1,8 +1,9 @@
 """Conversations rebuilt from messages that quote each other.
 
-Quoted lines carry one '>' per level. A run of lines of one level is a passage;
-its normalised text is hashed and joined to the first message that wrote it.
-The longest passage of the first level names the message that is answered.
+Quoted lines carry one '>' per level. A run of lines of one level is a passage.
+Passages are hashed whole and in parts, so a reply may quote a paragraph or some
+lines of a longer message; the hashes are joined to the first message that wrote
+them. The longest part of the first level names the message that is answered.
 """
 
 from __future__ import annotations
@@ -33,9 +34,16 @@ def passages(text: str | None) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines).strip()) for level, lines in runs if any(x.strip() for x in lines)]
 
 
-def passage_hash(text: str) -> str:
-    """Equal for passages that differ only in case and white space."""
-    return hashlib.sha256(" ".join(text.lower().split()).encode()).hexdigest()
+def passage_parts(text: str) -> set[str]:
+    """A passage whole, its paragraphs, its lines and its pairs of following lines, without case and extra space."""
+    lines = [line for line in text.split("\n") if line.strip()]
+    pairs = [f"{a} {b}" for a, b in zip(lines, lines[1:])]
+    parts = [text, *re.split(r"\n\s*\n", text), *lines, *pairs]
+    return {" ".join(part.lower().split()) for part in parts}
+
+
+def part_hash(part: str) -> bytes:
+    return hashlib.sha256(part.encode()).digest()[:16]
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     with a NULL id are left out; of rows that repeat an id, one stays. Other
     columns are not read.
     """
-    found = "message_id long, level int, hash string, length long, own string"
+    found = "message_id long, level int, hash binary, length long, own string"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -57,7 +65,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
                 parts = passages(text)
                 own = "\n".join(t for level, t in parts if level == 0)
                 rows.append((message_id, -1, None, len(own), own))
-                rows += [(message_id, level, passage_hash(t), len(t), None) for level, t in parts]
+                for level, passage in parts:
+                    if level < 2:
+                        rows += [(message_id, level, part_hash(t), len(t), None) for t in passage_parts(passage)]
             yield pd.DataFrame(rows, columns=["message_id", "level", "hash", "length", "own"])
 
     unique = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min("text").alias("text"))

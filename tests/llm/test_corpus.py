@@ -145,6 +145,13 @@ def test_quotes_lead_back_to_their_writers(spark):
     assert [rows[i].text for i in range(3)] == ["First question?", "An answer.", "More."]
 
 
+def test_replies_between_quoted_lines_find_their_message(spark):
+    # Messages made up for the test.
+    texts = ["Where is it?\nWho has the key?\n\nAnd when do\nwe leave?", "> who has the key?\nI do.", "> And when do we leave?\nAt six."]
+    messages = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
+    assert {r.message_id: r.reply_to for r in link_quotes(messages).collect()} == {0: None, 1: 0, 2: 0}
+
+
 @pytest.mark.parametrize("block", [1, 2, 3, 100])
 def test_documents_cross_token_blocks(spark, tmp_path, block):
     ids = np.array([5, 6, 9, 9, 7, 7, 7, 7, 9, 8], "<u4")
