@@ -2,8 +2,10 @@
 
 Quoted lines carry one '>' per level. A run of lines of one level is a passage.
 Passages are hashed whole and in parts, so a reply may quote a paragraph or some
-lines of a longer message; the hashes are joined to the first message that wrote
-them. The longest part of the first level names the message that is answered.
+lines of a longer message. Each part is also hashed together with the deeper quote
+next to it, which tells apart messages that share a common text. A hash names the
+message that is answered only if a single earlier message wrote it; of those
+hashes, the one of the longest text decides.
 """
 
 from __future__ import annotations
@@ -42,8 +44,20 @@ def passage_parts(text: str) -> set[str]:
     return {" ".join(part.lower().split()) for part in parts}
 
 
-def part_hash(part: str) -> bytes:
-    return hashlib.sha256(part.encode()).digest()[:16]
+def passage_keys(parts: list[tuple[int, str]], level: int) -> dict[bytes, int]:
+    """Hash and length of every part of the passages of `level`, alone and with the deeper quote before or after."""
+    keys = {}
+    for i, (own, passage) in enumerate(parts):
+        if own == level:
+            beside = [("", "")]
+            for side, j in (("before", i - 1), ("after", i + 1)):
+                if 0 <= j < len(parts) and parts[j][0] == level + 1:
+                    beside.append((side, " ".join(parts[j][1].lower().split())))
+            for part in passage_parts(passage):
+                for side, quote in beside:
+                    key = hashlib.sha256("\n".join((part, side, quote)).encode()).digest()[:16]
+                    keys[key] = len(part) + len(quote)
+    return keys
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -51,7 +65,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     `messages` needs message_id (later messages have larger ids) and text.
     Returns message_id, conversation_id (its first message), reply_to (NULL for
-    a message that answers none), position (from 1, answers after what they
+    a message that answers none, or whose quotes fit several), position (from 1, answers after what they
     answer) and text without quotes. NULL text is a message without words. Rows
     with a NULL id are left out; of rows that repeat an id, one stays. Other
     columns are not read.
@@ -65,19 +79,25 @@ def link_quotes(messages: DataFrame) -> DataFrame:
                 parts = passages(text)
                 own = "\n".join(t for level, t in parts if level == 0)
                 rows.append((message_id, -1, None, len(own), own))
-                for level, passage in parts:
-                    if level < 2:
-                        rows += [(message_id, level, part_hash(t), len(t), None) for t in passage_parts(passage)]
+                for level in (0, 1):
+                    rows += [(message_id, level, key, n, None) for key, n in passage_keys(parts, level).items()]
             yield pd.DataFrame(rows, columns=["message_id", "level", "hash", "length", "own"])
 
     unique = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min("text").alias("text"))
     parts = saved(unique.mapInPandas(cut, found))
-    # One row per text, however many messages repeat it.
-    writers = parts.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("writer"))
+    # Two writers of a hash are enough to see whether a reply has one earlier message to choose from or several.
+    in_order = Window.partitionBy("hash").orderBy("message_id")
+    writers = (
+        parts.where("level = 0")
+        .select("hash", "message_id", F.row_number().over(in_order).alias("n"))
+        .where("n <= 2")
+        .groupBy("hash")
+        .agg(F.min("message_id").alias("writer"), F.max(F.when(F.col("n") == 2, F.col("message_id"))).alias("second"))
+    )
     answers = (
         parts.where("level = 1")
         .join(writers, "hash")
-        .where("writer < message_id")
+        .where("writer < message_id AND (second IS NULL OR second >= message_id)")
         .groupBy("message_id")
         .agg(F.max_by("writer", F.struct("length", "writer")).alias("reply_to"))
     )

@@ -152,6 +152,15 @@ def test_replies_between_quoted_lines_find_their_message(spark):
     assert {r.message_id: r.reply_to for r in link_quotes(messages).collect()} == {0: None, 1: 0, 2: 0}
 
 
+def test_deeper_quotes_tell_writers_of_a_common_text_apart(spark):
+    # Messages made up for the test.
+    texts = ["Tea is ready.", "The bus is late.", "Thanks.\n> Tea is ready.", "Thanks.\n> The bus is late.",
+             "Any time.\n> Thanks.\n>> The bus is late.", "Sure.\n> Thanks.\n>> Tea is ready.", "Whose?\n> Thanks."]
+    messages = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
+    rows = {r.message_id: (r.reply_to, r.conversation_id) for r in link_quotes(messages).collect()}
+    assert rows == {0: (None, 0), 1: (None, 1), 2: (0, 0), 3: (1, 1), 4: (3, 1), 5: (2, 0), 6: (None, 6)}
+
+
 @pytest.mark.parametrize("block", [1, 2, 3, 100])
 def test_documents_cross_token_blocks(spark, tmp_path, block):
     ids = np.array([5, 6, 9, 9, 7, 7, 7, 7, 9, 8], "<u4")
