@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hinterland.llm.bpe import encode_texts
+from hinterland.llm.decontaminate import contaminated_documents
 from hinterland.llm.exact_dedup import exact_duplicates
 from hinterland.llm.licenses import license_notices
 from hinterland.llm.mixing import mix_sources
 from hinterland.llm.near_dedup import near_duplicates
 from hinterland.llm.neighbours import nearest_neighbours
+from hinterland.llm.phrases import collocations
 from hinterland.llm.repeated_passages import cut_repeated_passages
 from hinterland.llm.toxicity import toxicity_score, train_toxicity
+from hinterland.llm.whitening import whiten
 from hinterland.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +99,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, with the words that differ from its template."""
     return license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language of the documents."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: how many of its words stand in passages of benchmark items, and in which items."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return contaminated_documents(docs, items).select(
+        "doc_id", "n_words", "n_hit", "n_items", F.sha2("items", 256).alias("items_sha256"), "contaminated"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
