@@ -4,7 +4,7 @@ Every function takes a SparkSession and `tables_dir`, a folder holding one
 Parquet dataset per table (gazetteer, gazetteer_changes, gazetteer_deletes,
 place_exports, admin2_districts, charter_cities, scenarios), and returns a
 DataFrame. Jobs that iterate or write (the catchment runs, the export, the
-merged gazetteer, the quality gate) keep their state under the session's
+merged gazetteer, the quality gate) keep their state under the configured
 checkpoint folder, in a subfolder named after the input files and
 parameters; running such a job again on unchanged files reuses or resumes
 that state instead of starting over.
@@ -24,13 +24,22 @@ from pyspark.sql import functions as F
 
 from hinterland.functions.geo import usable_point
 from hinterland.functions.text import parse_iso_date
+from hinterland.operators import agglomerations as A
 from hinterland.operators import catchment as C
 from hinterland.operators import cleaning as K
+from hinterland.operators import history as H
 from hinterland.operators import profiles as P
 from hinterland.operators import quality as Q
 from hinterland.operators import snapshots as S
+from hinterland.operators.change_sketches import (
+    changed_places_each_period,
+    read_daily_sketches,
+    store_daily_sketches,
+)
+from hinterland.operators.regions import largest_row_per_place
+from hinterland.operators.regions import region_totals as totals_by_region
 from hinterland.operators.spatial import nearest, pairs_within
-from hinterland.params import DEFAULT_PARAMS
+from hinterland.params import DEFAULT_PARAMS, CatchmentParams
 from hinterland.plans.catchment_run import (
     CatchmentRun,
     scenarios_from_table,
@@ -39,15 +48,20 @@ from hinterland.plans.catchment_run import (
 from hinterland.plans.export_job import export_clean_places as write_clean_places
 from hinterland.plans.incremental_clean import clean_incrementally
 from hinterland.plans.quality_gate import gate_report, write_gate_report
-from hinterland.schema import GAZETTEER_COLUMNS
-from hinterland.sources.shared_state import state_root
+from hinterland.schema import COUNTRY_PLACE_COLUMNS, GAZETTEER_COLUMNS
+from hinterland.sources.shared_state import durable_root
 from hinterland.sources import change_files as CF
 from hinterland.sources import place_export as PE
 from hinterland.sources.fingerprint import files_fingerprint
-from hinterland.sources.tables import read_charter_cities, read_gazetteer, read_table, table_path
+from hinterland.sources.tables import as_dumped, read_charter_cities, read_gazetteer, read_table, table_path
 
 log = logging.getLogger(__name__)
 
+METRO_COLUMNS = [
+    "geonameid", "name", "population", "latitude", "longitude",
+    "current_pop", "added_pop", "added_towns", "radius_km", "growth_pct",
+]
+
 # The day snapshot_as_of rebuilds by default.
 SNAPSHOT_DAY = dt.date(2026, 11, 30)
 
@@ -77,7 +91,7 @@ def _merged(spark, d, as_of: dt.date | None = None) -> DataFrame:
 def _state_dir(spark, d, kind: str, tables: list[str], extra: str = "") -> str:
     fp = files_fingerprint(spark, [table_path(d, t) for t in tables])
     tag = f"{fp}-{hashlib.sha1(extra.encode('utf-8')).hexdigest()[:8]}" if extra else fp
-    return os.path.join(state_root(spark), "hinterland", kind, tag)
+    return os.path.join(durable_root(spark), "hinterland", kind, tag)
 
 
 # -- cleaning ------------------------------------------------------------
@@ -125,6 +139,29 @@ def assignable_places(spark: SparkSession, d: str) -> DataFrame:
     return K.assignable_places(_gaz(spark, d), _charter(spark, d))
 
 
+def _country_places(spark, d) -> DataFrame:
+    """The clean places of a dump of several countries, with their country and province."""
+    columns = [*COUNTRY_PLACE_COLUMNS, "admin1_code"]
+    return K.clean_places(as_dumped(_gaz(spark, d)), _charter(spark, d), K.WHOLE_DISTRICT, columns)
+
+
+def region_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Places, people and metros of the whole gazetteer and of every country, province and district."""
+    places = largest_row_per_place(_country_places(spark, d))
+    return totals_by_region(places, DEFAULT_PARAMS.threshold)
+
+
+def duplicate_place_groups(spark: SparkSession, d: str) -> DataFrame:
+    """Inhabited places that are one place under several ids."""
+    places = K.inhabited(_gaz(spark, d)).where(P.coordinate_problem().isNull())
+    return A.duplicate_place_groups(K.one_row_per_place(places))
+
+
+def urban_areas(spark: SparkSession, d: str) -> DataFrame:
+    """Continuous urban areas with their places and people."""
+    return A.urban_areas(assignable_places(spark, d).where(P.coordinate_problem().isNull()))
+
+
 # -- catchment: first round and geometry ---------------------------------
 def initial_metros(spark: SparkSession, d: str) -> DataFrame:
     """Metros and their starting radius."""
@@ -212,8 +249,10 @@ def places_within_radius(spark: SparkSession, d: str, radius_km: float = 50.0) -
 
 
 # -- catchment: the iterative run ----------------------------------------
-def catchment_run(spark: SparkSession, d: str, source: str = "gazetteer") -> CatchmentRun:
-    """The default catchment run over places from `source`, run or resumed.
+def catchment_run(
+    spark: SparkSession, d: str, source: str = "gazetteer", params: CatchmentParams = DEFAULT_PARAMS
+) -> CatchmentRun:
+    """The catchment run over places from `source`, run or resumed.
 
     source: 'gazetteer' (the cleaned dump), 'export' (the reloaded hand-off)
     or 'changes' (the dump merged with the daily files).
@@ -227,7 +266,7 @@ def catchment_run(spark: SparkSession, d: str, source: str = "gazetteer") -> Cat
         tables = ["gazetteer", "gazetteer_changes", "gazetteer_deletes", "charter_cities"]
     else:
         raise ValueError(f"unknown source {source!r}")
-    scenarios = single_scenario(DEFAULT_PARAMS)
+    scenarios = single_scenario(params)
     state = _state_dir(spark, d, f"catchment-{source}", tables, repr(scenarios))
     return CatchmentRun(spark, places, scenarios, state).run()
 
@@ -239,8 +278,44 @@ def scenario_run(spark: SparkSession, d: str) -> CatchmentRun:
     return CatchmentRun(spark, assignable_places(spark, d), scenarios, state).run()
 
 
+def country_catchments(
+    spark: SparkSession, d: str, threshold: int = 200_000, min_r: float = 10.0, max_r: float = 90.0
+) -> DataFrame:
+    """Every metro's final state when each country's places are assigned by themselves.
+
+    A place without a country belongs to a country of its own.
+    """
+    params = CatchmentParams(threshold=threshold, min_r=min_r, max_r=max_r)
+    places = K.one_row_per_place(K.exportable(_country_places(spark, d)), ["country_code"])
+    scenarios = single_scenario(params)
+    state = _state_dir(spark, d, "catchment-countries", ["gazetteer", "charter_cities"], repr(scenarios))
+    run = CatchmentRun(spark, places.withColumnRenamed("country_code", "region"), scenarios, state).run()
+    return run.metros().select(F.nullif("region", F.lit("")).alias("country_code"), *METRO_COLUMNS)
+
+
+def metro_handover(spark: SparkSession, d: str) -> DataFrame:
+    """Towns whose metro differs between two scenarios, with both metros and distances.
+
+    A town that a scenario leaves without a metro has NULL there.
+    """
+    towns = scenario_run(spark, d).towns()
+    a = towns.select(
+        "geonameid", "name", "population", F.col("scenario_id").alias("scenario_a"),
+        F.col("metro_id").alias("metro_a"), F.col("distance_km").alias("distance_a_km"),
+    )
+    b = towns.select(
+        "geonameid", F.col("scenario_id").alias("scenario_b"),
+        F.col("metro_id").alias("metro_b"), F.col("distance_km").alias("distance_b_km"),
+    )
+    moved = (F.col("scenario_a") < F.col("scenario_b")) & ~F.col("metro_a").eqNullSafe(F.col("metro_b"))
+    return a.join(b, "geonameid").where(moved).select(
+        "scenario_a", "scenario_b", "geonameid", "name", "population",
+        "metro_a", "distance_a_km", "metro_b", "distance_b_km",
+    )
+
+
 def _one(df: DataFrame) -> DataFrame:
-    return df.drop("scenario_id")
+    return df.drop("scenario_id", "region")
 
 
 def catchment_towns(spark: SparkSession, d: str) -> DataFrame:
@@ -249,10 +324,7 @@ def catchment_towns(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _metros_out(run: CatchmentRun) -> DataFrame:
-    return run.metros().select(
-        "geonameid", "name", "population", "latitude", "longitude",
-        "current_pop", "added_pop", "added_towns", "radius_km", "growth_pct",
-    )
+    return run.metros().select(*METRO_COLUMNS)
 
 
 def catchment_metros(spark: SparkSession, d: str) -> DataFrame:
@@ -588,19 +660,43 @@ def daily_change_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def clean_places_incremental(spark: SparkSession, d: str) -> DataFrame:
-    """The stored clean-places table after applying every daily file, one day at a time.
+    """The stored clean-places table after applying every daily file.
 
-    The table lives under the state folder; days already applied are skipped,
-    so running again after new files only processes the new days.
+    The table lives under the state folder; running again after new files only
+    applies the days that are new or were delivered again with other lines.
     """
     # The daily files are no part of the name: new days continue the same table.
-    state = _state_dir(spark, d, "clean-incremental", ["gazetteer", "charter_cities"])
+    state = _state_dir(spark, d, "clean-history", ["gazetteer", "charter_cities"])
     table = clean_incrementally(
         spark, state, S.latest_rows(_gaz(spark, d)), _changes(spark, d), _deletes(spark, d), _charter(spark, d)
     )
     return table.current()
 
 
+def gazetteer_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of every record with the days on which it was valid.
+
+    The table is written to a new folder under the state folder and returned as
+    read back; `hinterland.operators.history.holding` reads any day from it.
+    """
+    state = _state_dir(spark, d, "history", ["gazetteer", "gazetteer_changes", "gazetteer_deletes"])
+    path = os.path.join(state, uuid.uuid4().hex)
+    events = H.last_event_per_day(CF.applicable_changes(_changes(spark, d)), _deletes(spark, d))
+    H.record_versions(S.latest_rows(_gaz(spark, d)), events).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def changed_places_weekly(spark: SparkSession, d: str, days: int = 7) -> DataFrame:
+    """For every seven days and country: about how many different places the change files name.
+
+    Daily summaries are stored under the state folder and answer for any period.
+    """
+    path = os.path.join(_state_dir(spark, d, "change-sketches", ["gazetteer_changes"]), "daily")
+    store_daily_sketches(CF.applicable_changes(_changes(spark, d)), path)
+    first, last = _changes(spark, d).agg(F.min("file_date"), F.max("file_date")).first()
+    return changed_places_each_period(read_daily_sketches(spark, path), first, last, days)
+
+
 def shield_changes(spark: SparkSession, d: str) -> DataFrame:
     """Districts whose charter-city shield differs between the dump and the merged gazetteer."""
     c = _charter(spark, d)
@@ -647,13 +743,13 @@ def impostor_audit_full(spark: SparkSession, d: str) -> DataFrame:
 def expectation_report(spark: SparkSession, d: str) -> DataFrame:
     """The four expectations on the cleaned places."""
     c = _charter(spark, d)
-    return Q.expectation_report(K.clean_places(_gaz(spark, d), c), Q.standard_expectations(c))
+    return Q.standard_report(K.clean_places(_gaz(spark, d), c), c)
 
 
 def raw_expectation_report(spark: SparkSession, d: str) -> DataFrame:
     """The four expectations on the raw dump."""
     c = _charter(spark, d)
-    return Q.expectation_report(_gaz(spark, d), Q.standard_expectations(c))
+    return Q.standard_report(_gaz(spark, d), c)
 
 
 def quality_gate(spark: SparkSession, d: str) -> DataFrame:
@@ -664,7 +760,7 @@ def quality_gate(spark: SparkSession, d: str) -> DataFrame:
     """
     c = _charter(spark, d)
     report = gate_report(K.clean_places(_gaz(spark, d), c), c)
-    out = os.path.join(_state_dir(spark, d, "quality", ["gazetteer", "charter_cities"]), "report")
+    out = os.path.join(_state_dir(spark, d, "quality", ["gazetteer", "charter_cities"]), uuid.uuid4().hex)
     write_gate_report(report, out)
     return spark.read.parquet(out)
 

@@ -17,48 +17,83 @@ shield table is small and splits when one district is hot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import ahocorasick
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.params import INHABITED_FEATURE_CLASS, INHABITED_FEATURE_CODES
 from hinterland.schema import ASSIGNABLE_COLUMNS, PLACE_COLUMNS
 
-# Upper bound on the size of a name list brought to the driver to build an
-# IN filter; larger lists must be joined instead.
-MAX_LISTED_NAMES = 100_000
+#: Up to so many aliases are looked for one by one in the JVM, more of them all at once.
+FEW_ALIASES = 8
+
+#: Columns that name a district. Codes are unique within a country and province only,
+#: so a dump of several countries needs all of WHOLE_DISTRICT.
+DISTRICT = ("admin2_code",)
+WHOLE_DISTRICT = ("country_code", "admin1_code", "admin2_code")
 
 
 class CharterList:
     """Charter-city names and alias texts, the inputs of the shield rule.
 
     Names are matched exactly against `name` and `asciiname`; an alias marks a
-    charter city when it occurs anywhere inside `alternatenames`.
+    charter city when it occurs anywhere inside `alternatenames`. Names stay a
+    table and reach the places by a join, so there may be any number of them.
+    Aliases are brought to the tasks, where one search finds all of them.
     """
 
-    def __init__(self, names: Sequence[str], aliases: Sequence[str] = ()):
-        self.names = sorted(set(names))
+    def __init__(self, names: Sequence[str] | DataFrame, aliases: Sequence[str] = ()):
+        self._names = names
         self.aliases = sorted(set(aliases))
 
     @classmethod
     def from_table(cls, charter: DataFrame) -> "CharterList":
-        """Read a (name, match_kind) table. Its size is checked before collecting."""
-        rows = charter.select("name", "match_kind").limit(MAX_LISTED_NAMES + 1).collect()
-        if len(rows) > MAX_LISTED_NAMES:
-            raise ValueError(f"charter list has more than {MAX_LISTED_NAMES} entries")
-        names = [r["name"] for r in rows if r["match_kind"] == "name" and r["name"] is not None]
-        aliases = [r["name"] for r in rows if r["match_kind"] == "alias" and r["name"]]
-        return cls(names, aliases)
+        """Read a (name, match_kind) table."""
+        aliases = charter.where("match_kind = 'alias' AND name != ''").select("name").distinct().collect()
+        return cls(charter.where("match_kind = 'name'").select("name"), [r["name"] for r in aliases])
+
+    def names(self, places: DataFrame) -> DataFrame:
+        """The distinct names as column `listed`, in the session of `places`."""
+        names = self._names
+        if not isinstance(names, DataFrame):
+            names = places.sparkSession.createDataFrame([(n,) for n in names], "name string")
+        return names.select(F.col("name").alias("listed")).where("listed IS NOT NULL").distinct()
+
+    def only_listed(self, places: DataFrame, column: str = "name") -> DataFrame:
+        """The rows whose `column` is a listed name."""
+        return places.join(self.names(places), F.col(column) == F.col("listed"), "left_semi")
+
+    def flagged(self, places: DataFrame, column: str, flag: str) -> DataFrame:
+        """`places` with a column `flag`: whether `column` is a listed name (false for NULL)."""
+        names = self.names(places).withColumn("_found", F.lit(True))
+        return places.join(names, F.col(column) == F.col("listed"), "left").select(
+            *places.columns, F.coalesce("_found", F.lit(False)).alias(flag)
+        )
+
+    def aliases_in(self, column: str = "alternatenames") -> Column:
+        """The distinct aliases that occur in a text column, as an array."""
+        if len(self.aliases) > FEW_ALIASES:
+            return _search(self.aliases)(column)
+        every = F.array(*[F.lit(a) for a in self.aliases]).cast("array<string>")
+        return F.filter(every, lambda alias: F.coalesce(F.contains(F.col(column), alias), F.lit(False)))
 
-    def name_match(self, column: str = "name"):
-        return F.col(column).isin(self.names) if self.names else F.lit(False)
 
-    def alias_match(self, column: str = "alternatenames"):
-        cond = F.lit(False)
-        for alias in self.aliases:
-            cond = cond | F.col(column).contains(alias)
-        return F.coalesce(cond, F.lit(False))
+def _search(texts: list[str]):
+    """A column function that finds all of `texts` in one pass over each value."""
+
+    @F.pandas_udf("array<string>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = ahocorasick.Automaton()
+        for text in texts:
+            automaton.add_word(text, text)
+        automaton.make_automaton()
+        for values in batches:
+            yield pd.Series([sorted({t for _, t in automaton.iter(v)}) if v else [] for v in values], dtype=object)
+
+    return found
 
 
 def inhabited_predicate(codes: Sequence[str] = INHABITED_FEATURE_CODES):
@@ -79,28 +114,31 @@ def inhabited(gazetteer: DataFrame, codes: Sequence[str] = INHABITED_FEATURE_COD
     return gazetteer.filter(inhabited_predicate(codes))
 
 
-def shield_candidates(places: DataFrame, charter: CharterList) -> DataFrame:
-    """Inhabited rows marked as a charter city, with the rule that matched.
+def charter_matches(places: DataFrame, charter: CharterList) -> DataFrame:
+    """`places` with matched_by, the rule that marks a row as a charter city, or NULL.
 
     matched_by is 'name' when the name is listed, else 'asciiname' when the
     ascii name is, else 'alias' when an alias text occurs in alternatenames.
     """
-    by_name = F.coalesce(charter.name_match("name"), F.lit(False))
-    by_ascii = F.coalesce(charter.name_match("asciiname"), F.lit(False))
-    by_alias = charter.alias_match("alternatenames")
+    flagged = charter.flagged(charter.flagged(places, "name", "_by_name"), "asciiname", "_by_ascii")
     matched = (
-        F.when(by_name, F.lit("name"))
-        .when(by_ascii, F.lit("asciiname"))
-        .when(by_alias, F.lit("alias"))
+        F.when(F.col("_by_name"), F.lit("name"))
+        .when(F.col("_by_ascii"), F.lit("asciiname"))
+        .when(F.size(charter.aliases_in("alternatenames")) > 0, F.lit("alias"))
     )
-    return places.withColumn("matched_by", matched).filter(F.col("matched_by").isNotNull())
+    return flagged.withColumn("matched_by", matched).drop("_by_name", "_by_ascii")
 
 
-def district_shields(candidates: DataFrame) -> DataFrame:
+def shield_candidates(places: DataFrame, charter: CharterList) -> DataFrame:
+    """Inhabited rows marked as a charter city, with the rule that matched."""
+    return charter_matches(places, charter).filter(F.col("matched_by").isNotNull())
+
+
+def district_shields(candidates: DataFrame, district: Sequence[str] = DISTRICT) -> DataFrame:
     """The shield of each district: its most populous candidate, ties to the lowest id.
 
-    One row per non-NULL admin2_code with at least one candidate:
-    admin2_code, shield_id, shield_name, shield_population, candidates.
+    One row per district with at least one candidate, all of its codes present:
+    the codes, shield_id, shield_name, shield_population, candidates.
     A partial aggregation, so a district with many candidates is combined
     map-side before the shuffle.
     """
@@ -113,11 +151,11 @@ def district_shields(candidates: DataFrame) -> DataFrame:
         F.struct(-F.col("population"), F.col("geonameid"), F.col("name")),
     )
     return (
-        candidates.filter(F.col("admin2_code").isNotNull())
-        .groupBy("admin2_code")
+        candidates.dropna(subset=list(district))
+        .groupBy(*district)
         .agg(best.alias("s"), F.count(F.lit(1)).alias("candidates"))
         .select(
-            "admin2_code",
+            *district,
             F.col("s.id").alias("shield_id"),
             F.col("s.name").alias("shield_name"),
             F.col("s.population").alias("shield_population"),
@@ -126,14 +164,10 @@ def district_shields(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _with_shield(places: DataFrame, shields: DataFrame) -> DataFrame:
-    # Plain equality: rows with a NULL district never meet a shield.
-    return places.join(shields.select("admin2_code", "shield_id"), "admin2_code", "left")
-
-
-def apply_shields(places: DataFrame, shields: DataFrame) -> DataFrame:
+def apply_shields(places: DataFrame, shields: DataFrame, district: Sequence[str] = DISTRICT) -> DataFrame:
     """Rows whose district has no shield, and rows that are their district's shield."""
-    kept = _with_shield(places, shields).filter(
+    # Plain equality: rows that lack a code never meet a shield.
+    kept = places.join(shields.select(*district, "shield_id"), list(district), "left").filter(
         F.col("shield_id").isNull() | (F.col("geonameid") == F.col("shield_id"))
     )
     return kept.select(*places.columns)
@@ -148,16 +182,22 @@ def removed_by_shield(places: DataFrame, shields: DataFrame) -> DataFrame:
     )
 
 
-def clean_places(gazetteer: DataFrame, charter: CharterList) -> DataFrame:
-    """The cleaned places: inhabited rows after the shield rule, eight columns.
+def clean_places(
+    gazetteer: DataFrame,
+    charter: CharterList,
+    district: Sequence[str] = DISTRICT,
+    columns: Sequence[str] = PLACE_COLUMNS,
+) -> DataFrame:
+    """The cleaned places: inhabited rows after the shield rule, `columns` of them.
 
     Shields are chosen among inhabited rows only. Values are copied unchanged
     (NaN coordinates stay NaN) and repeated rows stay repeated. The output of
-    one district never depends on the rows of another.
+    one district never depends on the rows of another; `district` names the
+    columns that tell districts apart.
     """
     base = inhabited(gazetteer)
-    shields = district_shields(shield_candidates(base, charter))
-    return apply_shields(base, shields).select(*PLACE_COLUMNS)
+    shields = district_shields(shield_candidates(base, charter), district)
+    return apply_shields(base, shields, district).select(*columns)
 
 
 def exportable(places: DataFrame) -> DataFrame:
@@ -165,11 +205,11 @@ def exportable(places: DataFrame) -> DataFrame:
     ok = F.col("population").isNotNull()
     for c in ("latitude", "longitude"):
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return places.filter(ok).select(*PLACE_COLUMNS)
+    return places.filter(ok)
 
 
-def one_row_per_place(places: DataFrame) -> DataFrame:
-    """Reduce places to one row per geonameid, the input of a catchment run.
+def one_row_per_place(places: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Reduce places to one row per geonameid (within `keys`), the input of a catchment run.
 
     The kept row has the largest population; ties go to the smallest
     feature_code, then name, latitude, longitude and admin2_code (NULL first).
@@ -185,9 +225,9 @@ def one_row_per_place(places: DataFrame) -> DataFrame:
     )
     row = F.struct(*[F.col(c) for c in ASSIGNABLE_COLUMNS if c != "geonameid"])
     return (
-        places.groupBy("geonameid")
+        places.groupBy(*keys, "geonameid")
         .agg(F.min_by(row, key).alias("r"))
-        .select("geonameid", *[F.col(f"r.{c}").alias(c) for c in ASSIGNABLE_COLUMNS[1:]])
+        .select(*keys, "geonameid", *[F.col(f"r.{c}").alias(c) for c in ASSIGNABLE_COLUMNS[1:]])
     )
 
 

@@ -7,7 +7,6 @@ All are single aggregations or joins; none gathers a group in one task.
 
 from __future__ import annotations
 
-import unicodedata
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,29 +59,30 @@ def duplicate_ids(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def coordinate_anomalies(gazetteer: DataFrame) -> DataFrame:
-    """Rows whose coordinates cannot place them: problem is the first of
+def coordinate_problem():
+    """Why a row's coordinates cannot place it on the map, or NULL: the first of
     'null', 'nan', 'out_of_range' and 'null_island'."""
     lat, lon = F.col("latitude"), F.col("longitude")
-    problem = (
+    return (
         F.when(lat.isNull() | lon.isNull(), F.lit("null"))
         .when(F.isnan(lat) | F.isnan(lon), F.lit("nan"))
         .when((F.abs(lat) > 90) | (F.abs(lon) > 180), F.lit("out_of_range"))
         .when((lat == 0) & (lon == 0), F.lit("null_island"))
     )
-    return (
-        gazetteer.select("geonameid", "latitude", "longitude", problem.alias("problem"))
-        .filter(F.col("problem").isNotNull())
-    )
+
+
+def coordinate_anomalies(gazetteer: DataFrame) -> DataFrame:
+    """Rows whose coordinates cannot place them, with the problem."""
+    found = gazetteer.select("geonameid", "latitude", "longitude", coordinate_problem().alias("problem"))
+    return found.filter(F.col("problem").isNotNull())
 
 
 def name_collisions(gazetteer: DataFrame, charter: CharterList) -> DataFrame:
     """Charter names carried by inhabited places in two or more districts."""
     places = inhabited(gazetteer).filter(F.col("admin2_code").isNotNull())
-    names = F.array_distinct(
-        F.filter(F.array(F.col("name"), F.col("asciiname")), lambda x: x.isin(charter.names))
-    )
-    hits = places.select(F.explode(names).alias("charter_name"), "admin2_code", "population")
+    names = F.array_distinct(F.array("name", "asciiname"))
+    carried = places.select(F.explode(names).alias("charter_name"), "admin2_code", "population")
+    hits = charter.only_listed(carried, "charter_name")
     return (
         hits.groupBy("charter_name")
         .agg(
@@ -99,20 +99,19 @@ def listed_name_matches(gazetteer: DataFrame, charter_table: DataFrame, charter:
     """Per charter entry: row_count, districts and the districts where it became the shield."""
     base = inhabited(gazetteer)
     shields = district_shields(shield_candidates(base, charter)).select("admin2_code", "shield_id")
-    name_hits = F.filter(F.array(F.col("name"), F.col("asciiname")), lambda x: x.isin(charter.names))
-    alias_hits = F.filter(
-        F.array(*[F.lit(a) for a in charter.aliases]) if charter.aliases else F.array().cast("array<string>"),
-        lambda a: F.coalesce(F.col("alternatenames").contains(a), F.lit(False)),
-    )
-    hits = base.select(
-        "geonameid",
-        "admin2_code",
-        F.array_union(
-            F.transform(F.array_distinct(name_hits), lambda n: F.struct(n.alias("name"), F.lit("name").alias("kind"))),
-            F.transform(alias_hits, lambda a: F.struct(a.alias("name"), F.lit("alias").alias("kind"))),
-        ).alias("m"),
-    ).select("geonameid", "admin2_code", F.explode("m").alias("m"))
-    hits = hits.select("geonameid", "admin2_code", F.col("m.name").alias("name"), F.col("m.kind").alias("match_kind"))
+
+    def entries(names, kind: str):
+        return F.transform(names, lambda n: F.struct(n.alias("name"), F.lit(kind).alias("match_kind")))
+
+    carried = F.array_union(
+        entries(F.array_distinct(F.array("name", "asciiname")), "name"),
+        entries(charter.aliases_in("alternatenames"), "alias"),
+    )
+    hits = (
+        base.select("geonameid", "admin2_code", F.explode(carried).alias("m"))
+        .select("geonameid", "admin2_code", "m.name", "m.match_kind")
+        .join(charter_table, ["name", "match_kind"], "left_semi")
+    )
     matched_ids = hits.select("name", "match_kind", F.col("geonameid").alias("shield_id")).distinct()
     shield_hits = (
         matched_ids.join(shields, "shield_id")
@@ -139,19 +138,15 @@ def listed_name_matches(gazetteer: DataFrame, charter_table: DataFrame, charter:
 def folded_name_matches(gazetteer: DataFrame, charter: CharterList) -> DataFrame:
     """Inhabited rows whose name misses every charter name exactly but matches
     one after folding case, outer blanks and Unicode form."""
-    folded = {}
-    for n in charter.names:
-        key = unicodedata.normalize("NFC", n).strip(" ").lower()
-        folded.setdefault(key, min(n, folded.get(key, n)))
-    if not folded:
-        return gazetteer.sparkSession.createDataFrame(
-            [], "geonameid bigint, name string, charter_name string, admin2_code string, population bigint"
-        )
-    lookup = F.create_map(*[x for k, v in sorted(folded.items()) for x in (F.lit(k), F.lit(v))])
-    rows = inhabited(gazetteer).filter(~F.coalesce(charter.name_match("name"), F.lit(False)))
+    folded = (
+        charter.names(gazetteer)
+        .groupBy(fold_name("listed").alias("folded"))
+        .agg(F.min("listed").alias("charter_name"))
+    )
+    rows = inhabited(gazetteer).join(charter.names(gazetteer), F.col("name") == F.col("listed"), "left_anti")
     return (
-        rows.withColumn("charter_name", F.element_at(lookup, fold_name("name")))
-        .filter(F.col("charter_name").isNotNull())
+        rows.withColumn("folded", fold_name("name"))
+        .join(folded, "folded")
         .select("geonameid", "name", "charter_name", "admin2_code", "population")
     )
 

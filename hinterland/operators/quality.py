@@ -43,14 +43,15 @@ def expect_in_set(name: str, column: str, values, mostly: float = 1.0) -> Expect
     return Expectation(name, column, ~F.col(column).isin(list(values)), mostly)
 
 
-def standard_expectations(charter: CharterList) -> list[Expectation]:
-    """The four checks a cleaned place table must pass."""
-    return [
+def standard_report(places: DataFrame, charter: CharterList) -> DataFrame:
+    """The report on the four checks that a cleaned place table must pass."""
+    checks = [
         expect_at_least("population_at_least_1", "population", 1),
         expect_not_in_set("no_sections", "feature_code", ["PPLX"]),
-        expect_in_set("listed_name_share", "name", charter.names or [""], mostly=0.01),
+        Expectation("listed_name_share", "name", ~F.col("_is_listed"), mostly=0.01),
         expect_in_set("class_is_p", "feature_class", ["P"]),
     ]
+    return expectation_report(charter.flagged(places, "name", "_is_listed"), checks)
 
 
 def expectation_report(df: DataFrame, checks: list[Expectation]) -> DataFrame:
@@ -89,7 +90,7 @@ def top_listed(places: DataFrame, charter: CharterList, k: int = 10) -> DataFram
     rows keep separate ranks. The limit is taken per partition first, so
     at most k rows per partition reach the final ranking.
     """
-    listed = places.filter(charter.name_match("name"))
+    listed = charter.only_listed(places)
     top = listed.orderBy(F.col("population").desc_nulls_last(), F.col("geonameid").asc()).limit(k)
     rank = F.row_number().over(
         Window.orderBy(F.col("population").desc_nulls_last(), F.col("geonameid").asc())
@@ -104,10 +105,11 @@ def impostors(places: DataFrame, cities: DataFrame) -> DataFrame:
     in the same district with another id. A NULL district counts 0.
 
     Counting per (district, id) and per district replaces a pairwise match,
-    so a crowded district is aggregated map-side, never gathered.
+    so a crowded district is aggregated map-side, never gathered. Other
+    districts are left out before the counting.
     """
     per_id = (
-        places.filter(F.col("admin2_code").isNotNull())
+        places.join(cities.select("admin2_code").distinct(), "admin2_code", "left_semi")
         .groupBy("admin2_code", "geonameid")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -135,7 +137,7 @@ def impostor_audit_full(places: DataFrame, charter: CharterList) -> DataFrame:
     For an id with several such rows the row with the largest population,
     then the smallest name, gives its name and district.
     """
-    named = places.filter(charter.name_match("name") & F.col("admin2_code").isNotNull())
+    named = charter.only_listed(places.filter(F.col("admin2_code").isNotNull()))
     pop = F.col("population").cast("decimal(20,0)")
     one = (
         named.groupBy("geonameid")

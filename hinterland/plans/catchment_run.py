@@ -11,12 +11,16 @@ Several parameter sets (scenarios) run together: every table carries a
 `scenario_id`, each round advances every scenario still running, and one
 scenario's end does not stop the others.
 
+Places may belong to regions, such as countries. A metro then captures only towns
+of its own region, and an id may occur in several. A region whose metros capture
+nothing in a round captures nothing later either, so all regions share the rounds.
+
 Scale notes:
 
 * Distances are computed once. No radius exceeds a scenario's max_r, so the
   pairs within max_r hold everything a round can use. They come from the
   cube-cell equi-join of `hinterland.operators.spatial`, are hash-partitioned
-  by (scenario_id, town_id) and persisted; each round's anti-join with
+  by scenario, region and town and persisted; each round's anti-join with
   earlier captures, join with the current radii and arg-max per town then
   run without moving the pairs again.
 * Each round writes its captures and the metros' history into the run
@@ -42,13 +46,14 @@ from hinterland.functions.geo import impact, influence_radius_km
 from hinterland.operators.catchment import strongest_metro
 from hinterland.operators.spatial import pairs_within
 from hinterland.params import CatchmentParams, validate
+from hinterland.schema import ASSIGNABLE_COLUMNS
 from hinterland.sources.shared_state import committed
 
 # Scenario tables are parameter lists; more rows than this are refused
 # rather than brought to the driver.
 MAX_SCENARIOS = 1000
 
-KEY = ("scenario_id",)
+KEY = ("scenario_id", "region")
 
 SCENARIO_SCHEMA = T.StructType(
     [
@@ -64,6 +69,7 @@ ROUND_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType()),
         T.StructField("scenario_id", T.IntegerType()),
+        T.StructField("region", T.StringType()),
         T.StructField("metro_id", T.LongType()),
         T.StructField("town_id", T.LongType()),
         T.StructField("distance_km", T.DoubleType()),
@@ -80,6 +86,7 @@ ROUND_SCHEMA = T.StructType(
 SITES_SCHEMA = T.StructType(
     [
         T.StructField("scenario_id", T.IntegerType()),
+        T.StructField("region", T.StringType()),
         T.StructField("geonameid", T.LongType()),
         T.StructField("name", T.StringType()),
         T.StructField("population", T.LongType()),
@@ -145,7 +152,8 @@ class CatchmentRun:
     """A catchment assignment over `places` for one or more scenarios.
 
     places: one row per place with geonameid, name, population, latitude,
-    longitude and admin2_code. state_dir: a folder private to this run (same
+    longitude and admin2_code, and unique within its `region`, if `places` has
+    that column (NULL is a region like others). state_dir: a folder private to this run (same
     places and scenarios) in shared storage; a run started again on the same
     folder resumes after its last completed round.
     """
@@ -172,9 +180,13 @@ class CatchmentRun:
             F.when(F.col("population") >= threshold, F.lit("metro"))
             .when(F.col("population") < threshold, F.lit("town"))
         )
+        region = F.col("region") if "region" in self.places.columns else F.lit(None).cast("string")
         return (
             self.places.select(
-                per.alias("_s"), "geonameid", "name", "population", "latitude", "longitude", "admin2_code"
+                # Keys of joins are never NULL: the NULL region is the empty text.
+                per.alias("_s"),
+                F.coalesce(region, F.lit("")).alias("region"),
+                *ASSIGNABLE_COLUMNS,
             )
             .select("_s.scenario_id", "*")
             .drop("_s")
@@ -212,7 +224,7 @@ class CatchmentRun:
         sc = self.scenarios
         # Every scenario holds the same places.
         places = self.sites().filter(F.col("scenario_id") == sc[0].scenario_id)
-        point = ("geonameid", "latitude", "longitude", "population")
+        point = ("region", "geonameid", "latitude", "longitude", "population")
         towns = places.filter(F.col("population") < max(s.threshold for s in sc)).select(*point)
         metros = places.filter(F.col("population") >= min(s.threshold for s in sc)).select(*point)
         limits = F.array(
@@ -226,7 +238,7 @@ class CatchmentRun:
             ]
         )
         pairs = (
-            pairs_within(towns, metros, max(s.max_r for s in sc))
+            pairs_within(towns, metros, max(s.max_r for s in sc), keys=("region",))
             .select("*", F.inline(limits))
             .filter(
                 (F.col("l_population") < F.col("threshold"))
@@ -234,7 +246,7 @@ class CatchmentRun:
                 & (F.col("distance_km") <= F.col("max_r"))
             )
             .select(
-                "scenario_id",
+                *KEY,
                 F.col("l_geonameid").alias("town_id"),
                 F.col("r_geonameid").alias("metro_id"),
                 "distance_km",
@@ -242,7 +254,7 @@ class CatchmentRun:
             )
         )
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return pairs.repartition(n, "scenario_id", "town_id").persist(StorageLevel.MEMORY_AND_DISK)
+        return pairs.repartition(n, *KEY, "town_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def _radius(self, pop_col: str = "current_pop"):
         sc = self.scenarios
@@ -338,39 +350,39 @@ class CatchmentRun:
         """(scenario_id, metro_id, current_pop) at the start of round r."""
         if r == 1:
             base = self.sites().filter(F.col("role") == "metro").select(
-                "scenario_id", F.col("geonameid").alias("metro_id"), F.col("population").alias("current_pop")
+                *KEY, F.col("geonameid").alias("metro_id"), F.col("population").alias("current_pop")
             )
         else:
             prev = self._rounds().filter((F.col("round") == r - 1) & (F.col("kind") == "h"))
             base = prev.select(
-                "scenario_id", "metro_id", (F.col("current_pop") + F.col("captured_pop")).alias("current_pop")
+                *KEY, "metro_id", (F.col("current_pop") + F.col("captured_pop")).alias("current_pop")
             )
         return base.filter(F.col("scenario_id").isin(active))
 
     def _round(self, r: int, active: list[int], pairs: DataFrame) -> dict[int, int]:
         state = self._metro_state(r, active).withColumn("radius_km", self._radius())
-        radii = state.select("scenario_id", "metro_id", "radius_km")
+        radii = state.select(*KEY, "metro_id", "radius_km")
         open_pairs = pairs.filter(F.col("scenario_id").isin(active))
         if r > 1:
             before = (
                 self._rounds()
                 .filter((F.col("round") < r) & (F.col("kind") == "c"))
-                .select("scenario_id", "town_id")
+                .select(*KEY, "town_id")
             )
-            open_pairs = open_pairs.join(before, ["scenario_id", "town_id"], "left_anti")
+            open_pairs = open_pairs.join(before, [*KEY, "town_id"], "left_anti")
         scored = (
-            open_pairs.join(radii, ["scenario_id", "metro_id"], "inner")
+            open_pairs.join(radii, [*KEY, "metro_id"], "inner")
             .filter(F.col("distance_km") <= F.col("radius_km"))
             .withColumn("impact", impact("distance_km", "radius_km"))
         )
         # Both the captures and the metros' gains read the winners.
         winners = strongest_metro(scored, keys=KEY, carry=("town_pop",)).persist(StorageLevel.MEMORY_AND_DISK)
-        gains = winners.groupBy("scenario_id", "metro_id").agg(
+        gains = winners.groupBy(*KEY, "metro_id").agg(
             F.count(F.lit(1)).alias("captured_towns"), F.sum("town_pop").alias("captured_pop")
         )
-        history = state.join(gains, ["scenario_id", "metro_id"], "left").select(
+        history = state.join(gains, [*KEY, "metro_id"], "left").select(
             F.lit("h").alias("kind"),
-            "scenario_id",
+            *KEY,
             "metro_id",
             "current_pop",
             "radius_km",
@@ -417,16 +429,16 @@ class CatchmentRun:
         )
 
     def captures(self) -> DataFrame:
-        """Every capture: scenario_id, town_id, metro_id, distance_km, impact, town_pop, round."""
+        """Every capture: scenario_id, region, town_id, metro_id, distance_km, impact, town_pop, round."""
         rounds = self._rounds()
         if rounds is None:
             return self.spark.createDataFrame(
                 [],
-                "scenario_id int, town_id bigint, metro_id bigint, distance_km double, "
+                "scenario_id int, region string, town_id bigint, metro_id bigint, distance_km double, "
                 "impact double, town_pop bigint, round int",
             )
         return rounds.filter(F.col("kind") == "c").select(
-            "scenario_id", "town_id", "metro_id", "distance_km", "impact", "town_pop", "round"
+            *KEY, "town_id", "metro_id", "distance_km", "impact", "town_pop", "round"
         )
 
     def history(self) -> DataFrame:
@@ -435,11 +447,11 @@ class CatchmentRun:
         if rounds is None:
             return self.spark.createDataFrame(
                 [],
-                "scenario_id int, metro_id bigint, round int, current_pop bigint, radius_km double, "
+                "scenario_id int, region string, metro_id bigint, round int, current_pop bigint, radius_km double, "
                 "captured_towns bigint, captured_pop bigint",
             )
         return rounds.filter(F.col("kind") == "h").select(
-            "scenario_id",
+            *KEY,
             "metro_id",
             "round",
             "current_pop",
@@ -452,10 +464,10 @@ class CatchmentRun:
         """Every town with its final metro (NULL columns for an orphan)."""
         towns = self.sites().filter(F.col("role") == "town")
         metro_names = self.sites().filter(F.col("role") == "metro").select(
-            "scenario_id", F.col("geonameid").alias("metro_id"), F.col("name").alias("metro_name")
+            *KEY, F.col("geonameid").alias("metro_id"), F.col("name").alias("metro_name")
         )
         caps = self.captures().select(
-            "scenario_id",
+            *KEY,
             F.col("town_id").alias("geonameid"),
             "metro_id",
             "distance_km",
@@ -463,10 +475,10 @@ class CatchmentRun:
             F.col("round").alias("iteration_captured"),
         )
         return (
-            towns.join(caps, ["scenario_id", "geonameid"], "left")
-            .join(metro_names, ["scenario_id", "metro_id"], "left")
+            towns.join(caps, [*KEY, "geonameid"], "left")
+            .join(metro_names, [*KEY, "metro_id"], "left")
             .select(
-                "scenario_id",
+                *KEY,
                 "geonameid",
                 "name",
                 "population",
@@ -486,7 +498,7 @@ class CatchmentRun:
         metros = self.sites().filter(F.col("role") == "metro")
         last = (
             self.history()
-            .groupBy("scenario_id", "metro_id")
+            .groupBy(*KEY, "metro_id")
             .agg(
                 F.max_by(
                     F.struct(
@@ -499,9 +511,9 @@ class CatchmentRun:
             )
         )
         return (
-            metros.join(last.withColumnRenamed("metro_id", "geonameid"), ["scenario_id", "geonameid"], "left")
+            metros.join(last.withColumnRenamed("metro_id", "geonameid"), [*KEY, "geonameid"], "left")
             .select(
-                "scenario_id",
+                *KEY,
                 "geonameid",
                 "name",
                 "population",

@@ -1,26 +1,25 @@
 """Keep a stored clean-places table current as daily files arrive.
 
-Cleaning is local to a district: the shield rule only compares records of
-the same district, and a record without a district stands alone. So when a
-day's files change some records, only the districts those records were in
-before and after the change need cleaning again; every other district keeps
-its rows. Each day:
-
-1. the day's applicable change lines and deletes are stored as events of
-   that day (`events/file_date=<day>`);
-2. the touched ids' districts before and after the day are looked up
-   (last-writer-wins over the dump and the events so far, restricted to
-   those ids);
-3. the current records of the affected districts are rebuilt the same way
-   and cleaned;
-4. the table's rows live in district buckets; each bucket an affected
-   district falls in is written again as a new version for the day
-   (`clean/day=<n>/bucket=<b>`), keeping the rows of its other districts.
-
-Reading the table takes, per bucket, its newest version. A marker row per
-written bucket (and one per day) records what each day wrote, so a day is
-applied once and applying it again rewrites the same version. After every
-day the table equals cleaning the gazetteer as of that day from scratch.
+The table holds every clean place with the days on which it was valid, so it can
+be read as of any day. Cleaning is local to a district: the shield rule only
+compares records of the same district, and a record without a district stands
+alone. New files therefore only change the districts that their records were in,
+from the files' first day on.
+
+An update takes all new days at once, in a number of jobs that does not depend on
+how many they are:
+
+1. a mark of each day's lines tells which days are new or were delivered again
+   with other lines; the first of them is where the update starts;
+2. the days' last event per id is stored (`events`);
+3. the districts that these ids were or are in from that day on are stored (`scope`);
+4. those districts' clean places from that day on are stored (`clean`).
+
+For a district, the newest update whose scope holds it counts from its first day
+on; before that day, and for all other districts, earlier updates count. The first
+update, and every REBUILD_EVERY-th after it, covers everything, which bounds what
+has to be read. An update counts once its last file (`days`) is written; a stopped
+one is done again.
 """
 
 from __future__ import annotations
@@ -28,200 +27,159 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from hinterland.operators.cleaning import CharterList, clean_places
-from hinterland.operators.snapshots import DELETE
-from hinterland.schema import GAZETTEER_COLUMNS, PLACE_COLUMNS, PLACE_SCHEMA
-from hinterland.streaming.daily_changes import (
-    _ORDER,
-    EVENT_SCHEMA,
-    _events_from_changes,
-    _events_from_deletes,
-    _typed,
-    last_writer_wins,
-)
-
-_EPOCH = dt.date(1970, 1, 1)
-# Bucket of the per-day marker row.
-_DAY_MARK = -1
-
-CLEAN_TABLE_SCHEMA = T.StructType(
-    [
-        *PLACE_SCHEMA.fields,
-        T.StructField("kind", T.StringType()),
-        T.StructField("day", T.IntegerType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
-
-def _day_number(day: dt.date) -> int:
-    return (day - _EPOCH).days
-
-
-class IncrementalCleanPlaces:
-    """A clean-places table in `table_dir`, updated one day of files at a time."""
-
-    def __init__(self, spark: SparkSession, table_dir: str, charter: CharterList, buckets: int = 16):
+
+from hinterland.operators.clean_history import FIRST_DAY, LAST_DAY, SWEEP_COLUMNS, clean_versions, for_sweep
+from hinterland.operators.cleaning import CharterList
+from hinterland.operators.history import holding, last_event_per_day, record_versions
+from hinterland.schema import PLACE_COLUMNS
+from hinterland.sources.change_files import applicable_changes
+from hinterland.sources.shared_state import committed
+
+REBUILD_EVERY = 30
+
+
+class CleanPlacesTable:
+    """A clean-places table in `table_dir`, which starts from `start` (one record per id)."""
+
+    def __init__(self, spark: SparkSession, table_dir: str, start: DataFrame, charter: CharterList):
         self.spark = spark
         self.table_dir = table_dir
+        self.start = start
         self.charter = charter
-        self.buckets = buckets
-
-    # -- layout ----------------------------------------------------------
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.table_dir, *parts)
-
-    def _read(self, schema: T.StructType, *parts: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(self._path(*parts))
-        except AnalysisException:
-            return None
-
-    def _bucket(self):
-        key = F.coalesce(F.concat(F.lit("d:"), F.col("admin2_code")), F.concat(F.lit("i:"), F.col("geonameid")))
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def _table(self) -> DataFrame | None:
-        return self._read(CLEAN_TABLE_SCHEMA, "clean")
-
-    def _events(self) -> DataFrame | None:
-        schema = T.StructType([f for f in EVENT_SCHEMA.fields if f.name != "file_date"]
-                              + [T.StructField("file_date", T.DateType())])
-        ev = self._read(schema, "events")
-        return None if ev is None else ev.select(*EVENT_SCHEMA.fieldNames())
-
-    def _versions(self, upto: dt.date | None, inclusive: bool) -> DataFrame:
-        base = self.spark.read.schema(EVENT_SCHEMA).parquet(self._path("base"))
-        ev = self._events()
-        if ev is not None and upto is not None:
-            cond = F.col("file_date") <= F.lit(upto) if inclusive else F.col("file_date") < F.lit(upto)
-            base = base.unionByName(ev.filter(cond))
-        return base
-
-    # -- state -----------------------------------------------------------
-    def applied_days(self) -> set[int]:
-        table = self._table()
-        if table is None:
-            return set()
-        return {r[0] for r in table.filter(F.col("bucket") == _DAY_MARK).select("day").distinct().collect()}
 
-    def current(self, as_of: dt.date | None = None) -> DataFrame:
-        """The stored clean places (eight columns), as of the end of `as_of` if given."""
-        table = self._table()
-        if table is None:
-            return self.spark.createDataFrame([], PLACE_SCHEMA)
-        if as_of is not None:
-            table = table.filter(F.col("day") <= _day_number(as_of))
-        newest = (
-            table.filter((F.col("kind") == "m") & (F.col("bucket") != _DAY_MARK))
-            .groupBy("bucket")
-            .agg(F.max("day").alias("day"))
-        )
-        # At most one row per bucket: a bounded broadcast.
-        rows = table.filter(F.col("kind") == "r").join(F.broadcast(newest), ["bucket", "day"])
-        return rows.select(*PLACE_COLUMNS)
+    def _path(self, part: str, update: int | None = None) -> str:
+        return os.path.join(self.table_dir, part, *([] if update is None else [str(update)]))
 
-    def initialize(self, start: DataFrame) -> None:
-        """Store the starting gazetteer (one record per id) and its cleaned rows, once."""
-        if 0 in self.applied_days():
-            return
-        snap = start.select(
-            "geonameid",
-            F.lit(None).cast("date").alias("file_date"),
-            F.lit(-1).alias("kind"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.lit(None).cast("string").alias("file_name"),
-            *[c for c in GAZETTEER_COLUMNS if c != "geonameid"],
-        )
-        _typed(snap, EVENT_SCHEMA).write.mode("overwrite").parquet(self._path("base"))
-        base = self.spark.read.schema(EVENT_SCHEMA).parquet(self._path("base"))
-        clean = clean_places(base.select(*GAZETTEER_COLUMNS), self.charter).withColumn("bucket", self._bucket())
-        marks = self.spark.range(self.buckets).select(F.col("id").cast("int").alias("bucket"))
-        self._write_day(0, clean, marks)
-
-    def _write_day(self, day_no: int, rows: DataFrame, touched: DataFrame) -> None:
-        rows = rows.select(*PLACE_COLUMNS, F.lit("r").alias("kind"), "bucket")
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in PLACE_SCHEMA.fields]
-        marks = touched.select(*nulls, F.lit("m").alias("kind"), "bucket")
-        day_mark = self.spark.range(1).select(*nulls, F.lit("m").alias("kind"), F.lit(_DAY_MARK).alias("bucket"))
-        out = rows.unionByName(marks).unionByName(day_mark)
-        # One file per bucket and day keeps the table's file count linear in the days.
-        out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            self._path("clean", f"day={day_no}")
-        )
+    def _read(self, part: str, update: int | None = None) -> DataFrame:
+        return self.spark.read.parquet(self._path(part, update))
 
-    def apply_day(self, day: dt.date, changes: DataFrame, deletes: DataFrame) -> None:
-        """Apply one day's change lines (file_name, line_no, file_date, line) and deletes.
+    def _written(self, df: DataFrame, part: str, update: int | None = None) -> DataFrame:
+        df.write.mode("overwrite").parquet(self._path(part, update))
+        return self._read(part, update)
 
-        Four jobs, each reading what the previous one wrote: the day's events,
-        the scope (districts and district-less ids the day touches), the
-        scope's current records, and the rewritten buckets.
+    def _updates(self) -> list[tuple[int, dt.date]]:
+        """Number and first day of the updates that count, the first of which covers everything."""
+        number, found = 0, []
+        while committed(self.spark, self._path("days", number)):
+            first = self._read("days", number).select("since").first()[0]
+            found = [(number, first)] if first == FIRST_DAY else [*found, (number, first)]
+            number += 1
+        return found
+
+    def current(self, as_of: dt.date | None = None) -> DataFrame:
+        """The clean places after all files, or as of the end of day `as_of`."""
+        updates = [(n, since) for n, since in self._updates() if as_of is None or since <= as_of]
+        whole = updates[0][0]
+        rows = self._read("clean", whole).withColumn("update", F.lit(whole))
+        if len(updates) > 1:
+            scope = self._numbered("scope", updates[1:])
+            rows = rows.unionByName(self._numbered("clean", updates[1:]))
+            newest = scope.groupBy("key").agg(F.max("update").alias("newest"))
+            rows = rows.withColumn("key", _key()).join(newest, "key", "left")
+            rows = rows.where(F.col("update") == F.coalesce("newest", F.lit(whole)))
+        return holding(rows.select(*PLACE_COLUMNS, "valid_from", "valid_to"), as_of)
+
+    def _numbered(self, part: str, updates: list[tuple[int, dt.date]]) -> DataFrame:
+        read = None
+        for number, _ in updates:
+            rows = self._read(part, number).withColumn("update", F.lit(number))
+            read = rows if read is None else read.unionByName(rows)
+        return read
+
+    def _events(self, updates: list[tuple[int, dt.date]]) -> DataFrame:
+        """Every day's events, each from the newest update that holds the day."""
+        events, until = None, LAST_DAY
+        for number, since in reversed(updates):
+            rows = self._read("events", number).where(F.col("file_date") < F.lit(until))
+            events = rows if events is None else events.unionByName(rows)
+            until = min(until, since)
+        return events
+
+    def update(self, changes: DataFrame, deletes: DataFrame) -> None:
+        """Apply the days in these files that are new or differ from what was applied before.
+
+        changes: file_name, line_no, file_date and line; deletes: geonameid and
+        file_date. Days that the files don't hold stay as they are.
         """
-        day_no = _day_number(day)
-        events = _events_from_changes(changes.filter(F.col("file_date") == F.lit(day))).unionByName(
-            _events_from_deletes(deletes.filter(F.col("file_date") == F.lit(day)))
-        )
-        _typed(events, EVENT_SCHEMA).drop("file_date").write.mode("overwrite").parquet(
-            self._path("events", f"file_date={day.isoformat()}")
-        )
-        touched_ids = (
-            self.spark.read.schema(T.StructType([EVENT_SCHEMA["geonameid"]]))
-            .parquet(self._path("events", f"file_date={day.isoformat()}"))
-            .select("geonameid")
-            .distinct()
-        )
-        versions = self._versions(day, True)
-
-        # District of each touched id before and after the day, in one grouping.
-        order = F.struct(*[F.col(c) for c in _ORDER])
-        earlier = F.col("file_date").isNull() | (F.col("file_date") < F.lit(day))
-        ends = (
-            versions.join(touched_ids, "geonameid", "left_semi")
-            .groupBy("geonameid")
-            .agg(
-                F.max_by(F.struct("admin2_code"), F.when(earlier, order)).alias("before"),
-                F.max_by(F.struct("admin2_code"), order).alias("after"),
-            )
-        )
-        moved = ends.select("geonameid", F.col("before.admin2_code").alias("admin2_code")).filter(
-            F.col("before").isNotNull()
-        ).unionByName(ends.select("geonameid", F.col("after.admin2_code").alias("admin2_code")))
-        scope = moved.filter(F.col("admin2_code").isNotNull()).select(
-            F.lit(None).cast("bigint").alias("geonameid"), "admin2_code"
-        ).unionByName(moved.filter(F.col("admin2_code").isNull()).select("geonameid", "admin2_code")).distinct()
-        scope.write.mode("overwrite").parquet(self._path("work", "scope"))
-        scope = self.spark.read.parquet(self._path("work", "scope"))
-        districts = scope.filter(F.col("admin2_code").isNotNull()).select("admin2_code")
-        loose_ids = scope.filter(F.col("admin2_code").isNull()).select("geonameid")
-
-        # Current records of the affected districts and of the loose ids.
-        in_scope = versions.join(districts, "admin2_code", "left_semi").select("geonameid").unionByName(
-            loose_ids
-        )
-        now = last_writer_wins(versions.join(in_scope, "geonameid", "left_semi")).filter(F.col("kind") != DELETE)
-        now = now.join(districts, "admin2_code", "left_semi").unionByName(
-            now.filter(F.col("admin2_code").isNull()).join(loose_ids, "geonameid", "left_semi")
-        )
-        now.select(*GAZETTEER_COLUMNS).write.mode("overwrite").parquet(self._path("work", "records"))
-        now = self.spark.read.parquet(self._path("work", "records"))
-        fresh = clean_places(now, self.charter).withColumn("bucket", self._bucket())
-
-        touched = scope.select(self._bucket().alias("bucket")).distinct()
-        current = self.current(day - dt.timedelta(days=1))
-        current = current.withColumn("bucket", self._bucket())
-        kept = (
-            current.join(touched, "bucket", "left_semi")
-            .join(districts, "admin2_code", "left_anti")
-            .join(loose_ids.withColumn("_loose", F.lit(True)), "geonameid", "left")
-            .filter(~(F.col("admin2_code").isNull() & F.coalesce(F.col("_loose"), F.lit(False))))
-            .drop("_loose")
+        updates = self._updates()
+        marks = _day_marks(changes, deletes)
+        number = 0
+        if updates:
+            number = updates[-1][0] + 1
+            before = self._read("days", number - 1).select("file_date", F.col("mark").alias("old")).dropna()
+            marks = marks.join(before, "file_date", "full_outer")
+        else:
+            marks = marks.withColumn("old", F.lit(None).cast("long"))
+        days = marks.collect()  # one row per calendar day
+        new = [r["file_date"] for r in days if r["mark"] is not None and r["mark"] != r["old"]]
+        if updates and not new:
+            return
+
+        events = self._day_events(changes, deletes, new)
+        if updates:
+            kept = self._events(updates).where((F.col("file_date") >= F.lit(min(new))) & ~F.col("file_date").isin(new))
+            events = events.unionByName(kept)
+        if updates and len(updates) < REBUILD_EVERY:
+            since = min(new)
+            self._update_since(since, number, updates, self._written(events, "events", number))
+        else:
+            since = FIRST_DAY
+            if updates:
+                events = events.unionByName(self._events(updates).where(F.col("file_date") < F.lit(min(new))))
+            else:
+                base = for_sweep(self.start, self.charter).where("inhabited").select(*SWEEP_COLUMNS)
+                self._written(base, "base")
+            versions = record_versions(self._read("base"), self._written(events, "events", number), SWEEP_COLUMNS)
+            self._written(clean_versions(versions), "clean", number)
+
+        applied = [(r["file_date"], r["old"] if r["mark"] is None else r["mark"], since) for r in days]
+        # A row without a day keeps the first day even where there are no files at all.
+        applied.append((None, None, since))
+        schema = "file_date date, mark long, since date"
+        self._written(self.spark.createDataFrame(applied, schema).coalesce(1), "days", number)
+
+    def _day_events(self, changes: DataFrame, deletes: DataFrame, days: list[dt.date]) -> DataFrame:
+        wanted = F.col("file_date").isin(days) if days else F.lit(False)
+        lines = for_sweep(applicable_changes(changes.where(wanted)), self.charter)
+        return last_event_per_day(lines, deletes.where(wanted), SWEEP_COLUMNS)
+
+    def _update_since(self, since: dt.date, number: int, updates: list[tuple[int, dt.date]], events: DataFrame) -> None:
+        """Store the districts that changed on or after `since`, and their clean places from then on."""
+        base, old = self._read("base"), self._events(updates)
+        now = old.where(F.col("file_date") < F.lit(since)).unionByName(events)
+        touched = events.select("geonameid").union(
+            old.where(F.col("file_date") >= F.lit(since)).select("geonameid")
+        ).distinct()
+
+        def places_of(ids: DataFrame, all_events: DataFrame) -> DataFrame:
+            own = all_events.join(ids, "geonameid", "left_semi")
+            versions = record_versions(base.join(ids, "geonameid", "left_semi"), own, SWEEP_COLUMNS)
+            # A version that ends on the first day leaves its district on that day.
+            recent = F.col("valid_to").isNull() | (F.col("valid_to") >= F.lit(since))
+            return versions.where(recent & F.col("inhabited")).select(_key().alias("key"))
+
+        scope = self._written(places_of(touched, old).union(places_of(touched, now)).distinct(), "scope", number)
+        versions = record_versions(base, now, SWEEP_COLUMNS).where(
+            F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(since))
         )
-        self._write_day(day_no, kept.unionByName(fresh.select(*kept.columns)), touched)
+        versions = versions.withColumn("key", _key()).join(scope, "key", "left_semi").drop("key")
+        self._written(clean_versions(versions), "clean", number)
+
+
+def _key():
+    """The district of a place; a place without one is its own."""
+    return F.coalesce(F.concat(F.lit("d:"), F.col("admin2_code")), F.concat(F.lit("i:"), F.col("geonameid")))
+
+
+def _day_marks(changes: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Per day, a number that changes when its lines or deletes do: file_date, mark."""
+    rows = changes.select("file_date", F.xxhash64("file_name", "line_no", "line").alias("row")).union(
+        deletes.select("file_date", F.xxhash64(F.lit("delete"), "geonameid").alias("row"))
+    )
+    total = F.sum(F.pmod("row", F.lit(1 << 40)))
+    return rows.groupBy("file_date").agg(F.xxhash64(F.count(F.lit(1)), total).alias("mark"))
 
 
 def clean_incrementally(
@@ -231,17 +189,8 @@ def clean_incrementally(
     changes: DataFrame,
     deletes: DataFrame,
     charter: CharterList,
-    buckets: int = 16,
-) -> IncrementalCleanPlaces:
+) -> CleanPlacesTable:
     """Bring the table in `table_dir` up to date with every day present in the files."""
-    table = IncrementalCleanPlaces(spark, table_dir, charter, buckets)
-    table.initialize(start)
-    days = sorted(
-        r[0]
-        for r in changes.select("file_date").union(deletes.select("file_date")).distinct().collect()
-    )
-    done = table.applied_days()
-    for day in days:
-        if _day_number(day) not in done:
-            table.apply_day(day, changes, deletes)
+    table = CleanPlacesTable(spark, table_dir, start, charter)
+    table.update(changes, deletes)
     return table

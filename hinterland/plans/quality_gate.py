@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.operators.cleaning import CharterList
-from hinterland.operators.quality import expectation_report, impostor_audit, standard_expectations
+from hinterland.operators.quality import impostor_audit, standard_report
 
 
 class QualityGateFailed(RuntimeError):
@@ -24,7 +24,7 @@ def gate_report(clean: DataFrame, charter: CharterList) -> DataFrame:
         F.lit("impostors").alias("check_name"),
         F.coalesce(F.sum("impostors"), F.lit(0)).cast("bigint").alias("failures"),
     ).withColumn("success", F.col("failures") == 0)
-    exp = expectation_report(clean, standard_expectations(charter)).select(
+    exp = standard_report(clean, charter).select(
         "check_name", F.col("unexpected").alias("failures"), "success"
     )
     return imp.unionByName(exp)

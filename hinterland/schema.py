@@ -43,6 +43,9 @@ PLACE_COLUMNS = [
     "admin2_code",
 ]
 
+# A hand-off of several countries names the country first.
+COUNTRY_PLACE_COLUMNS = ["country_code", *PLACE_COLUMNS]
+
 PLACE_SCHEMA = T.StructType([GAZETTEER_SCHEMA[c] for c in PLACE_COLUMNS])
 
 # Columns of a place entering the catchment assignment.

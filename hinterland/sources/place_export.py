@@ -7,20 +7,23 @@ text so leading zeros survive, and numbers are written in full precision.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hinterland.functions.text import DECIMAL_NUMBER, parse_whole_decimal
-from hinterland.schema import PLACE_COLUMNS
+from hinterland.schema import GAZETTEER_SCHEMA, PLACE_COLUMNS
 
 TEXT_COLUMNS = list(PLACE_COLUMNS)
 
 
-def write_places_csv(places: DataFrame, path: str) -> None:
+def write_places_csv(places: DataFrame, path: str, columns: Sequence[str] = PLACE_COLUMNS) -> None:
     """Write places as one folder of CSV part files with a header, replacing old output."""
     (
-        places.select(*PLACE_COLUMNS)
+        places.select(*columns)
         .write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
@@ -53,6 +56,12 @@ def read_places_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_written_places(spark: SparkSession, path: str, columns: Sequence[str] = PLACE_COLUMNS) -> DataFrame:
+    """The typed rows of a hand-off that `write_places_csv` wrote, unchanged and with repeated rows."""
+    schema = T.StructType([GAZETTEER_SCHEMA[c] for c in columns])
+    return spark.read.option("header", "true").option("escape", '"').schema(schema).csv(path)
+
+
 def _decimal(text):
     t = F.trim(text)
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))

@@ -27,6 +27,16 @@ def state_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def durable_root(spark: SparkSession) -> str:
+    """The shared folder for state that later sessions continue.
+
+    Spark gives every session a new folder of its own inside the one that is
+    configured; this is the configured one.
+    """
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_root(spark))
+    return own.getParent().toString()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to `path` to the end.
 

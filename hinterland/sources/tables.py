@@ -53,3 +53,22 @@ def read_gazetteer_tsv(spark: SparkSession, path: str) -> DataFrame:
         .schema(GAZETTEER_SCHEMA)
         .csv(path)
     )
+
+
+def as_dumped(gazetteer: DataFrame) -> DataFrame:
+    """The values that a dump can hold: no tab or line break in a text, and no empty text but NULL."""
+    texts = {
+        f.name: F.nullif(F.translate(f.name, "\t\n\r", "   "), F.lit(""))
+        for f in GAZETTEER_SCHEMA.fields
+        if f.dataType.typeName() == "string"
+    }
+    return gazetteer.withColumns(texts)
+
+
+def write_gazetteer_tsv(gazetteer: DataFrame, path: str) -> None:
+    """Write records as a raw dump, one tab-separated line each, replacing earlier output.
+
+    Numbers have full precision, NULL is an empty field, and there are no quotes.
+    """
+    fields = [F.coalesce(F.col(f.name).cast("string"), F.lit("")) for f in GAZETTEER_SCHEMA.fields]
+    as_dumped(gazetteer).select(F.concat_ws("\t", *fields)).write.mode("overwrite").text(path)

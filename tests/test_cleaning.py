@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hinterland.operators.cleaning import CharterList, clean_places, one_row_per_place
 from hinterland.operators.quality import expect_in_set, expectation_report
 from hinterland.plans.export_job import export_clean_places
+from hinterland.plans.quality_gate import QualityGateFailed, run_quality_gate
 from hinterland.schema import GAZETTEER_COLUMNS, GAZETTEER_SCHEMA
 from hinterland.sources.place_export import read_places, read_places_csv, reload_places, reload_rejects
 from hinterland.sources.tables import read_gazetteer_tsv
@@ -147,3 +148,18 @@ def test_all_null_column_passes(spark):
 def test_schema_is_nineteen_columns():
     assert len(GAZETTEER_SCHEMA.fields) == 19
     assert F is not None
+
+
+def test_a_failing_gate_raises_after_its_report_is_written(spark, scratch):
+    # A section in the charter city's district is an impostor.
+    clean = _tsv(spark, scratch, [
+        _row(1, "Kraków", 50.0, 20.0, "P", "PPLA", "D", 9000),
+        _row(2, "Podgórze", 50.1, 20.1, "P", "PPLX", "D", 40),
+    ])
+    out = os.path.join(scratch, "report")
+    with pytest.raises(QualityGateFailed, match="impostors, no_sections"):
+        run_quality_gate(spark, clean, CHARTER, out)
+    failures = {r.check_name: r.failures for r in spark.read.parquet(out).where("NOT success").collect()}
+    assert failures == {"impostors": 1, "no_sections": 1}
+    good = clean.where("geonameid = 1")
+    assert run_quality_gate(spark, good, CHARTER, out).where("NOT success").count() == 0

@@ -1,9 +1,17 @@
 """The incremental clean-places table against cleaning each day's gazetteer from scratch."""
 
 import datetime as dt
+import glob
+import random
+from functools import reduce
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hinterland.operators.cleaning import CharterList, clean_places
 from hinterland.operators.snapshots import apply_events, latest_rows
+from hinterland.plans import incremental_clean
 from hinterland.plans.incremental_clean import clean_incrementally
 from hinterland.schema import GAZETTEER_COLUMNS, GAZETTEER_SCHEMA, PLACE_COLUMNS
 from hinterland.sources.change_files import applicable_changes
@@ -63,7 +71,7 @@ def test_each_day_equals_a_full_recompute(spark, scratch):
     # Day 1 deletes the shield of district A (its section reappears) and an unknown id.
     deletes = spark.createDataFrame([(1, D1), (99, D1), (4, D2)], "geonameid long, file_date date")
 
-    table = clean_incrementally(spark, scratch, base, changes, deletes, CHARTER, buckets=4)
+    table = clean_incrementally(spark, scratch, base, changes, deletes, CHARTER)
     for day in (D1, D2, D3, D4):
         want = clean_places(apply_events(base, applicable_changes(changes), deletes, day), CHARTER)
         assert _rows(table.current(day)) == _rows(want), day
@@ -71,6 +79,57 @@ def test_each_day_equals_a_full_recompute(spark, scratch):
     assert final == _rows(clean_places(apply_events(base, applicable_changes(changes), deletes), CHARTER))
     assert {r[0] for r in final} == {1, 3, 6}
 
-    # Applying again finds every day done and leaves the table as it was.
-    again = clean_incrementally(spark, scratch, base, changes, deletes, CHARTER, buckets=4)
-    assert _rows(again.current()) == final
+    # Applying again finds nothing new and leaves the table as it was.
+    files = _files(scratch)
+    again = clean_incrementally(spark, scratch, base, changes, deletes, CHARTER)
+    assert _rows(again.current()) == final and _files(scratch) == files
+
+
+def _files(folder):
+    return sorted(glob.glob(f"{folder}/**/part-*", recursive=True))
+
+
+def _expected(base, changes, deletes, day=None):
+    return _rows(clean_places(apply_events(base, applicable_changes(changes), deletes, day), CHARTER))
+
+
+@pytest.mark.parametrize("rebuild_every", [30, 2])
+def test_days_that_arrive_later_or_again_are_applied(spark, scratch, monkeypatch, rebuild_every):
+    monkeypatch.setattr(incremental_clean, "REBUILD_EVERY", rebuild_every)
+    rng = random.Random(4)
+    base = latest_rows(_base(spark, [
+        (i, rng.choice(["Warszawa", "Kraków", "Wola"]), rng.randint(1, 99), rng.choice(["A", "B", "C", None]), "PPL")
+        for i in range(40)
+    ]))
+
+    def lines(day, count):
+        rows = [
+            (f"m{day.day}", n, day, _line(rng.randrange(50), rng.choice(["Warszawa", "Wola", "Kraków"]), rng.randint(0, 99),
+                                          rng.choice(["A", "B", "C", ""]), rng.choice(["PPL", "PPL", "PPLX"])))
+            for n in range(count)
+        ]
+        return spark.createDataFrame(rows, "file_name string, line_no long, file_date date, line string")
+
+    days = {day: lines(day, 9) for day in (D1, D2, D3, D4)}
+    deletes = spark.createDataFrame([(rng.randrange(50), day) for day in (D1, D2, D3, D4) for _ in range(4)],
+                                    "geonameid long, file_date date")
+    table = clean_incrementally(spark, scratch, base, days[D1], deletes.where(F.col("file_date") == D1), CHARTER)
+    assert _rows(table.current()) == _expected(base, days[D1], deletes, D1)
+    # Two new days at once, given without the first one.
+    table.update(days[D2].union(days[D4]), deletes.where(F.col("file_date").isin(D2, D4)))
+    # A day between them comes late, and the first day comes again with more lines.
+    table.update(days[D3], deletes.where(F.col("file_date") == D3))
+    days[D1] = days[D1].union(lines(D1, 12).where("line_no > 8"))
+    table.update(days[D1], deletes.where(F.col("file_date") == D1))
+    everything = reduce(DataFrame.union, days.values())
+    for day in (D1, D2, D3, D4):
+        assert _rows(table.current(day)) == _expected(base, everything, deletes, day), day
+    assert _rows(table.current()) == _expected(base, everything, deletes)
+
+
+def test_a_table_without_daily_files_is_the_cleaned_start(spark, scratch):
+    base = latest_rows(_base(spark, [(1, "Warszawa", 10, "A", "PPL"), (2, "Wola", 50, "A", "PPL")]))
+    changes = spark.createDataFrame([], "file_name string, line_no long, file_date date, line string")
+    deletes = spark.createDataFrame([], "geonameid long, file_date date")
+    table = clean_incrementally(spark, scratch, base, changes, deletes, CHARTER)
+    assert [r[0] for r in _rows(table.current())] == [1]

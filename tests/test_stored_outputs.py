@@ -2,13 +2,13 @@ import glob
 import os
 
 from hinterland import jobs
-from hinterland.sources.shared_state import state_root
+from hinterland.sources.shared_state import durable_root
 
 
 def test_every_change_line_is_returned_or_set_aside(spark, data_root):
     tables = os.path.join(data_root, "odd")
     lines = spark.read.parquet(os.path.join(tables, "gazetteer_changes.parquet")).count()
-    root = state_root(spark).removeprefix("file:")
+    root = durable_root(spark).removeprefix("file:")
     pattern = os.path.join(root, "hinterland", "change-lines", "*", "*", "quarantine")
     before = set(glob.glob(pattern))
     parsed = jobs.parse_change_lines(spark, tables).count()
