@@ -9,24 +9,25 @@ similarity of 0.8 stay within that distance but for about one pair in 50,000 tha
 the index would miss.
 
 Pairs that meet are confirmed on their full shingle sets. Groups of copies never
-become all their pairs: equal sets are joined first, then each key's texts are
-compared with one of them, and only texts that are still in different components
-are compared with each other.
+become all their pairs: equal sets are joined first. Then each key's texts are
+compared with the one that shares most keys with others, which in a group of near
+copies is close to all of them. Only texts that are still in different components
+are compared with each other, if their signatures are close enough and they share
+one of their rarest shingles, as similar sets must.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hinterland.llm.components import connected_components
-from hinterland.llm.shared import broadcast_if_small, saved
+from hinterland.operators.components import connected_components
+from hinterland.llm.shared import broadcast_if_small, saved, stored
 from hinterland.llm.shingles import mix, shingle_set
 
 WIDTH = 5
@@ -34,11 +35,13 @@ SIMILARITY = 0.8
 CHUNKS = 8
 CHUNK_SIZE = 5
 ERRORS = 1
-#: Different texts of a key are the one to compare with, by so many orders.
-PIVOT_ORDERS = 4
+#: Signatures of sets with a similarity of 0.8 differ in more places than this once in 200,000 pairs.
+MOST_DIFFERENCES = 20
 ROWS_AT_ONCE = 512
-#: Shingle sets that a task keeps while it compares texts.
-SETS_AT_HAND = 2000
+
+#: Of each signature value 4 bits are kept, 16 values to a number.
+KEPT_BITS = 4
+LOWEST_BITS = 0x1111111111111111
 
 _random = np.random.default_rng(11)
 FLIPS = _random.integers(0, 1 << 32, (CHUNKS * CHUNK_SIZE, 1), dtype=np.uint32)
@@ -69,6 +72,28 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1).view(np.int64)
 
 
+def packed(signatures: np.ndarray) -> np.ndarray:
+    """KEPT_BITS of every value of each signature (one row each), in as few 64-bit numbers as hold them."""
+    per_number = 64 // KEPT_BITS
+    numbers = -(-signatures.shape[1] // per_number)
+    values = np.zeros((len(signatures), numbers * per_number), np.uint64)
+    values[:, : signatures.shape[1]] = signatures & np.uint64((1 << KEPT_BITS) - 1)
+    places = np.arange(per_number, dtype=np.uint64) * np.uint64(KEPT_BITS)
+    return (values.reshape(-1, numbers, per_number) << places).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def _differences(left: str, right: str) -> Column:
+    """In how many places two packed signatures differ; a few true differences may go unseen."""
+    total = F.lit(0)
+    for i in range(-(-CHUNKS * CHUNK_SIZE * KEPT_BITS // 64)):
+        x = F.col(left)[i].bitwiseXOR(F.col(right)[i])
+        # Gather each place's bits in its lowest one.
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        total = total + F.bit_count(x.bitwiseAND(F.lit(LOWEST_BITS)))
+    return total
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY) -> DataFrame:
     """Group texts that are linked by similar shingle sets.
 
@@ -91,33 +116,53 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIM
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.min_by("keys", "doc_id").alias("keys"),
+            F.min_by("signature", "doc_id").alias("signature"),
             F.min("n_shingles").alias("size"),
         )
     )
     keyed = sets.select("doc_id", "size", F.explode("keys").alias("key"))
-    percent = round(similarity * 100)
-    shared = keyed.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(F.xxhash64("doc_id", F.pmod("key", F.lit(PIVOT_ORDERS))), "doc_id", "size")).alias("pivot"),
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = stored(keyed.join(shared, "key"))
+    # Whoever shares most keys is the one that a key's other texts are compared with.
+    central = met.groupBy("doc_id").agg(F.sum("n").alias("shares"))
+    pivots = (
+        met.join(central, "doc_id")
+        .groupBy("key")
+        .agg(F.max(F.struct("shares", "doc_id", "size")).alias("pivot"))
+        .select("key", F.col("pivot.doc_id").alias("other"), F.col("pivot.size").alias("width"))
     )
-    met = saved(keyed.join(shared.where("n > 1"), "key").select("key", "doc_id", "size", "pivot"))
-
-    to_pivot = met.select("doc_id", "size", F.col("pivot.doc_id").alias("other"), F.col("pivot.size").alias("width"))
-    first = saved(_pairs(to_pivot.where(_sizes_fit("size", "width", percent))))
-    links = _confirmed(texts, first, width, percent)
+    percent = round(similarity * 100)
+    first = stored(_pairs(met.join(pivots, "key").where(_sizes_fit("size", "width", percent))))
+    needed = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    links = saved(_similar(_shingle_sets(texts, needed, width), first, percent))
     components = saved(connected_components(links))
 
     named = met.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")
     )
     split = named.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    still = saved(named.join(split.where("lo < hi"), "key").select("key", "doc_id", "size", "component"))
-    other = still.select(
-        "key", F.col("doc_id").alias("other"), F.col("size").alias("width"), F.col("component").alias("theirs")
+    still = stored(named.join(split.where("lo < hi"), "key").select("key", "doc_id", "component"))
+    open_sets = _shingle_sets(texts, still.select("doc_id").distinct(), width)
+    known = still.select("doc_id", "component").distinct().join(sets.select("doc_id", "signature"), "doc_id")
+    rare = stored(_rarest_shingles(open_sets, percent).join(known, "doc_id"))
+    other = rare.select(
+        "shingle",
+        F.col("doc_id").alias("other"),
+        F.col("component").alias("theirs"),
+        F.col("size").alias("width"),
+        F.col("place").alias("their_place"),
+        F.col("signature").alias("their_signature"),
+    )
+    # So many shingles must be in both; the rarest of them leaves room for the others in either set.
+    common = F.ceil((F.col("size") + F.col("width")) * percent / (100 + percent) - 1e-6)
+    across = rare.join(other, "shingle").where(
+        (F.col("component") < F.col("theirs"))
+        & (F.col("place") <= F.col("size") - common + 1)
+        & (F.col("their_place") <= F.col("width") - common + 1)
+        & (_differences("signature", "their_signature") <= MOST_DIFFERENCES)
     )
-    across = still.join(other, "key").where((F.col("component") < F.col("theirs")) & _sizes_fit("size", "width", percent))
-    rest = saved(_pairs(across).join(first, ["a", "b"], "left_anti"))
-    more = _confirmed(texts, rest, width, percent)
+    rest = stored(_pairs(across).join(first, ["a", "b"], "left_anti"))
+    more = saved(_similar(open_sets, rest, percent))
     joined = connected_components(
         more.union(components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")))
     )
@@ -164,10 +209,12 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
                         "n_shingles": sizes,
                         "set_id": names,
                         "keys": list(index_keys(signatures)),
+                        "signature": list(packed(signatures)),
                     }
                 )
 
-    return texts.mapInPandas(sketch, "doc_id long, n_shingles long, set_id binary, keys array<long>")
+    columns = "doc_id long, n_shingles long, set_id binary, keys array<long>, signature array<long>"
+    return texts.mapInPandas(sketch, columns)
 
 
 def _set_name(shingles: np.ndarray) -> bytes:
@@ -189,24 +236,42 @@ def _pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets of the texts whose doc_id is in `wanted`: doc_id, shingles."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[start : start + ROWS_AT_ONCE]
+                sets = [shingle_set(text, width).view(np.int64) for text in rows["text"]]
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "shingles": pd.Series(sets, dtype=object)})
+
+    found = texts.join(broadcast_if_small(wanted), "doc_id").mapInPandas(cut, "doc_id long, shingles array<long>")
+    return stored(found.dropDuplicates(["doc_id"]))
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's rarest shingles with their place in the order: doc_id, size, shingle, place.
+
+    Similar sets have a shingle in common among as many as are returned.
+    """
+    each = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle"))
+    # A shingle that no other set has takes a place, but leads to no pair.
+    return (
+        each.join(counts, "shingle")
+        .withColumn("place", place)
+        .where("n > 1")
+        .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-6) + 1)
+        .select("doc_id", "size", "shingle", "place")
+    )
+
+
+def _similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    needed = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    bodies = saved(texts.join(needed, "doc_id").dropDuplicates(["doc_id"]))
-
-    @F.pandas_udf("boolean")
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        cut = lru_cache(maxsize=SETS_AT_HAND)(lambda text: shingle_set(text, width))
-        for lefts, rights in batches:
-            verdicts = []
-            for left, right in zip(map(cut, lefts), map(cut, rights)):
-                # Both are sorted sets, so a value that comes twice in a row is in both.
-                merged = np.sort(np.concatenate([left, right]), kind="stable")
-                both = np.count_nonzero(merged[1:] == merged[:-1])
-                verdicts.append(100 * both >= percent * (len(merged) - both))
-            yield pd.Series(verdicts, dtype="bool")
-
-    left = bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text"))
-    right = bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text"))
-    both = pairs.join(left, "a").join(right, "b")
-    return saved(both.where(similar("left_text", "right_text")).select("a", "b"))
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
+    both = F.size(F.array_intersect("left", "right"))
+    either = F.size("left") + F.size("right") - both
+    return pairs.join(left, "a").join(right, "b").where(both * 100 >= either * percent).select("a", "b")
