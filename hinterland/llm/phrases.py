@@ -234,14 +234,13 @@ def frequent_phrases(
     texts = docs.select(
         F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text")
     )
-    context = docs.sparkSession.sparkContext
+    context, parts = docs.sparkSession.sparkContext, _part_bits(texts)
     for numbering in range(NUMBERINGS):
-        lengths, known, parts = [], None, None
+        lengths, known = [], None
         for length in range(1, longest + 1):
-            # Spaces bound the words from above, so parts stay small however much text there is.
-            parts = parts or _part_bits(texts)
-            counted = stored(_count(texts, length, numbering, parts, known))
+            counted = _count(texts, length, numbering, parts, known)
             if length == 1:
+                counted = stored(counted)
                 totals = stored(counted.groupBy("lang").agg(F.sum("total").alias("n")))
             frequent = stored(_frequent(counted, least))
             lengths.append(frequent.select("lang", "ids", "n"))
@@ -258,7 +257,10 @@ def frequent_phrases(
 
 
 def _part_bits(texts: DataFrame) -> int:
-    """Bits of the number of parts in which filters merge: each has a bounded number of phrases."""
+    """Bits of the number of parts in which filters merge: each has a bounded number of phrases.
+
+    A text has at most one word for every two bytes.
+    """
     most_words = texts.agg(F.sum(F.octet_length("text") / 2)).first()[0] or 0
     return int(most_words / WORDS_PER_PART).bit_length()
 
