@@ -9,7 +9,6 @@ it, so a text's ids are its words' ids in a row.
 
 from __future__ import annotations
 
-import os
 from array import array
 from collections.abc import Iterator
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hinterland.llm.lexicon import Lexicon, compile_lexicon
-from hinterland.llm.shared import ship_file
+from hinterland.llm.shared import ship_file, stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 LEXICON_WORDS = 200_000
@@ -82,7 +81,9 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
     words = docs.select(F.explode(F.split("text", BLANKS)).alias("word"))
     counted = words.groupBy("word").count().where("count > 1 AND word != ''")
     short = counted.where(F.octet_length("word") <= MAX_WORD_BYTES)
-    return [r["word"].encode() for r in short.orderBy(F.desc("count"), "word").limit(most).collect()]
+    # Written first, so that the driver gets these words only and not each task's own selection.
+    chosen = stored(short.orderBy(F.desc("count"), "word").limit(most).select("word"))
+    return [r["word"].encode() for r in chosen.collect()]
 
 
 def encode_texts(
@@ -99,8 +100,8 @@ def encode_texts(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     entries = [(w, merge_word(tokenizer, w)) for w in frequent_words(docs)]
     lexicon_name = ship_file(spark, "lexicon", compile_lexicon(entries))
-    spark.sparkContext.addFile(tokenizer_file)
-    tokenizer_name = os.path.basename(tokenizer_file)
+    with open(tokenizer_file, "rb") as file:
+        tokenizer_name = ship_file(spark, "tokenizer.json", file.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(

@@ -38,13 +38,17 @@ def ship_file(spark: SparkSession, name: str, content: bytes) -> str:
     Returns the name by which tasks find their copy with SparkFiles.get.
     """
     sc = spark.sparkContext
-    folder = sc._jvm.org.apache.hadoop.fs.Path(state_root(spark))
     name = f"{hashlib.sha256(content).hexdigest()[:16]}-{name}"
-    target = sc._jvm.org.apache.hadoop.fs.Path(folder, f"{uuid.uuid4().hex}/{name}")
-    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
-    try:
-        out.write(bytearray(content))
-    finally:
-        out.close()
+    # One path for each content: Spark refuses a second file of the same name.
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{state_root(spark)}/shipped/{name}")
+    files = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        part = sc._jvm.org.apache.hadoop.fs.Path(f"{state_root(spark)}/shipped/{uuid.uuid4().hex}.part")
+        out = files.create(part)
+        try:
+            out.write(bytearray(content))
+        finally:
+            out.close()
+        files.rename(part, target)
     sc.addFile(target.toString())
     return name

@@ -78,6 +78,16 @@ def test_tokens_equal_the_tokenizers_own(spark):
         assert row.decoded == own.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_again_ships_no_further_files(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = _docs(spark, ["some words some words", "more"])
+    first = sorted(encode_texts(docs, path).collect())
+    files = set(spark.sparkContext.listFiles)
+    assert sorted(encode_texts(docs, path).collect()) == first
+    assert set(spark.sparkContext.listFiles) == files
+    assert encode_texts(docs.limit(0), path).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     random = np.random.default_rng(3)
     base = [f"w{i}" for i in range(60)]
