@@ -8,20 +8,20 @@ list of stretches with one anchor each.
 
 Stretches that are equal as a whole are settled by counting. Different stretches
 with the same anchor go to one suffix array, in which equal strings are neighbours.
-Anchors with more than GROUP_LIMIT different stretches are never gathered: their
-strings are counted one by one instead, with the same result.
+Anchors with more than GROUP_LIMIT different stretches are not gathered at once. Their
+strings are filed again under a longer part that each holds around the anchor, until
+the groups are small; what a longer part has to itself drops out on the way.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.llm.shared import stored
@@ -40,7 +40,7 @@ BYTE_CODE = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 
 TEXT_KEY = ["doc", "text_hash"]
-STRETCH = "doc long, text_hash int, start int, width int"
+STRETCH = "doc long, text_hash long, start int, width int"
 
 Batches = Iterator[pd.DataFrame]
 
@@ -60,7 +60,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(
         "doc_id",
         F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc"),
-        F.hash("text").alias("text_hash"),
+        F.xxhash64("text").alias("text_hash"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("body"),
     )
     long_texts = texts.where(F.octet_length("body") >= WINDOW).drop("doc_id")
@@ -78,21 +78,23 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
 
     sharing = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     compared = stored(_with_strings(different.join(sharing, "anchor").select("anchor", "members", "n", "first.*"), long_texts))
-    small = (
-        compared.where(F.col("members") <= GROUP_LIMIT)
-        .groupBy("anchor")
-        .agg(F.collect_list(F.struct(*TEXT_KEY, "start", "core", "n", "string")).alias("members"))
-        .select("members")
-        .mapInPandas(_repeats_in_groups, STRETCH)
-    )
-    windows = compared.where(F.col("members") > GROUP_LIMIT).mapInPandas(
-        _single_windows, f"{STRETCH}, n long, digest binary"
-    )
-    repeated = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    large = windows.where("n = 1").join(repeated.select("digest"), "digest")
-
+    compared = compared.withColumn("shared", F.lit(CORE))
     columns = [*TEXT_KEY, "start", "width"]
-    covered = copied.select(columns).union(small.select(columns)).union(large.select(columns))
+    covered = copied.select(columns).union(_repeats_in_small_groups(compared, "anchor"))
+    large = _large_groups(compared)
+    while not large.isEmpty():
+        halves = stored(_halves(large))
+        strings = halves.groupBy("string").agg(
+            F.sum("n").alias("n"), F.min(F.struct(*TEXT_KEY, "start", "core", "shared", "part")).alias("first")
+        )
+        strings = stored(strings.select("string", "n", "first.*"))
+        # A string with copies elsewhere was covered as a whole before.
+        equal = halves.where("n = 1").join(strings.where("n > 1").select("string"), "string")
+        covered = covered.union(equal.withColumn("width", F.octet_length("string").cast("int")).select(columns))
+        sharing = strings.groupBy("part").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        compared = stored(strings.join(sharing, "part"))
+        covered = covered.union(_repeats_in_small_groups(compared, "part"))
+        large = _large_groups(compared)
     per_text = covered.groupBy(TEXT_KEY).agg(F.collect_list(F.struct("start", "width")).alias("covered"))
     return (
         texts.join(per_text, TEXT_KEY, "left")
@@ -181,23 +183,67 @@ def _with_strings(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     ).drop("width")
 
 
-def repeated_windows(strings: list[bytes], cores: list[int]) -> list[np.ndarray]:
+def _large_groups(stretches: DataFrame) -> DataFrame:
+    return stretches.where(F.col("members") > GROUP_LIMIT).select(*TEXT_KEY, "start", "core", "shared", "n", "string")
+
+
+def _halves(stretches: DataFrame) -> DataFrame:
+    """Every stretch as one or two shorter ones with a longer part in common.
+
+    A string of WINDOW bytes goes on beyond its `shared` bytes for half of the rest at
+    least, on the left or on the right. That side's half joins the shared bytes to make
+    `part`. The string alone decides this, so equal strings stay together. After
+    eight steps at most the part is the whole string.
+    """
+    rest = WINDOW - F.col("shared")
+    right_half = F.floor(rest / 2).cast("int")
+    left_half = rest - right_half
+    last = F.octet_length("string") - WINDOW
+    left_last = F.least(F.col("core") - left_half, last)
+    right_first = F.greatest(F.col("core") - left_half + 1, F.lit(0))
+
+    def half(first: Column, stop: Column, core: Column, shared: Column) -> Column:
+        return F.struct(
+            (F.col("start") + first).cast("int").alias("start"),
+            (core - first).cast("int").alias("core"),
+            shared.cast("int").alias("shared"),
+            F.substring("string", first + 1, stop - first).alias("string"),
+            F.substring("string", core + 1, shared).alias("part"),
+        )
+
+    left = half(F.lit(0), left_last + WINDOW, F.col("core") - left_half, F.col("shared") + left_half)
+    right = half(right_first, F.octet_length("string"), F.col("core"), F.col("shared") + right_half + 1)
+    both = F.array(F.when(left_last >= 0, left), F.when(right_first <= last, right))
+    return stretches.select(*TEXT_KEY, "n", F.explode(F.array_compact(both)).alias("half")).select(*TEXT_KEY, "n", "half.*")
+
+
+def _repeats_in_small_groups(stretches: DataFrame, key: str) -> DataFrame:
+    """What repeats among the stretches with one `key`, by a suffix array for each group."""
+    groups = (
+        stretches.where(F.col("members") <= GROUP_LIMIT)
+        .groupBy(key)
+        .agg(F.collect_list(F.struct(*TEXT_KEY, "start", "core", "shared", "n", "string")).alias("members"))
+    )
+    return groups.select("members").mapInPandas(_repeats_in_groups, STRETCH)
+
+
+def repeated_windows(strings: list[bytes], cores: list[int], shared: int = CORE) -> list[np.ndarray]:
     """Per string: where the windows start that also occur elsewhere in `strings`.
 
-    Every string holds the same CORE bytes, from its place in `cores` on, and all its
+    Every string holds the same `shared` bytes, from its place in `cores` on, and all its
     windows contain them. One symbol stands for them in the suffix array. What no other
     string shares, to the left or the right of them, is left out beforehand.
     """
     text: list[int] = []
     owner: list[tuple[int, int] | None] = []
-    width = WINDOW - CORE + 1
+    width = WINDOW - shared + 1
     lefts = _shared_lengths([string[:core][::-1] for string, core in zip(strings, cores)])
-    rights = _shared_lengths([string[core + CORE :] for string, core in zip(strings, cores)])
+    rights = _shared_lengths([string[core + shared :] for string, core in zip(strings, cores)])
     for number, (string, core, left, right) in enumerate(zip(strings, cores, lefts, rights)):
-        whole = left + CORE + right - WINDOW + 1
+        whole = left + shared + right - WINDOW + 1
         if whole < 1:
             continue
-        first, after = core - left, core + CORE
+        first, after = core - left, core + shared
         text += [*(b + 2 for b in string[first:core]), 258, *(b + 2 for b in string[after : after + right]), 1]
         owner += [(number, first + i) for i in range(whole)] + [None] * width
     text.append(0)
@@ -225,7 +271,9 @@ def _repeats_in_groups(batches: Batches) -> Batches:
     for batch in batches:
         rows = []
         for members in batch["members"]:
-            repeats = repeated_windows([m["string"] for m in members], [m["core"] for m in members])
+            repeats = repeated_windows(
+                [m["string"] for m in members], [m["core"] for m in members], members[0]["shared"]
+            )
             for member, places in zip(members, repeats):
                 # Copied stretches are covered as a whole already.
                 if member["n"] > 1 or not len(places):
@@ -237,23 +285,6 @@ def _repeats_in_groups(batches: Batches) -> Batches:
         yield pd.DataFrame(rows, columns=[*TEXT_KEY, "start", "width"])
 
 
-def _single_windows(batches: Batches) -> Batches:
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            starts = range(len(row.string) - WINDOW + 1)
-            digests = [hashlib.blake2b(row.string[i : i + WINDOW], digest_size=16).digest() for i in starts]
-            yield pd.DataFrame(
-                {
-                    "doc": row.doc,
-                    "text_hash": row.text_hash,
-                    "start": np.array(starts) + row.start,
-                    "width": WINDOW,
-                    "n": row.n,
-                    "digest": digests,
-                }
-            )
-
-
 def _cut(batches: Batches) -> Batches:
     for batch in batches:
         spans, kept = [], []

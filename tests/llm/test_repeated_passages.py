@@ -58,6 +58,16 @@ def test_cuts_equal_brute_force(spark, monkeypatch, limit):
     assert rows == dict(enumerate(_expected(texts)))
 
 
+def test_texts_longer_than_a_piece(spark):
+    rng = random.Random(8)
+    text = "".join(rng.choices("abcdefgh ", k=2 * repeated_passages.PIECE + 5000))
+    at = repeated_passages.PIECE - 300
+    texts = [text, "start " + text[at : at + 900] + " end", text[-WINDOW:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in cut_repeated_passages(docs).collect()}
+    assert rows == dict(enumerate(_expected(texts)))
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "".join(random.Random(2).choices("abcdef", k=300))
     other = text[::-1]
