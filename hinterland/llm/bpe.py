@@ -12,6 +12,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -87,17 +88,20 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_file: str, carry: tuple[str, ...] = (), decoded: bool = False
+    docs: DataFrame, tokenizer_file: str, carry: tuple[str, ...] = (), decoded: bool = False, token_bytes: int = 4
 ) -> DataFrame:
     """Token ids of every whole text.
 
     `docs` needs doc_id and text. Returns one row per input row: doc_id, the
-    columns named in `carry`, token_ids (little-endian unsigned 32-bit integers)
-    and, with `decoded`, the text that these ids decode to. NULL and blank texts
-    have no ids. Repeated rows are encoded each; other columns are not read.
+    columns named in `carry`, token_ids (little-endian unsigned integers of
+    `token_bytes` bytes, 2 or 4) and, with `decoded`, the text that these ids decode
+    to. Two bytes are refused for a vocabulary that needs the number 65535 or more.
+    NULL and blank texts have no ids. Repeated rows are encoded each; other columns are not read.
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    if token_bytes == 2 and max(tokenizer.get_vocab(with_added_tokens=True).values()) >= 0xFFFF:
+        raise ValueError("the vocabulary is too large for two-byte ids")
     entries = [(w, merge_word(tokenizer, w)) for w in frequent_words(docs)]
     lexicon_name = ship_file(spark, "lexicon", compile_lexicon(entries))
     with open(tokenizer_file, "rb") as file:
@@ -112,6 +116,8 @@ def encode_texts(
                 rows = batch.iloc[start : start + ROWS_AT_ONCE]
                 ids = [encoder.encode(t) for t in rows["text"]]
                 out = rows.drop(columns="text").assign(token_ids=ids)
+                if token_bytes == 2:
+                    out["token_ids"] = [np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in ids]
                 yield out.assign(decoded=[encoder.decode(i) for i in ids]) if decoded else out
 
     kept = docs.select("doc_id", *carry, "text")

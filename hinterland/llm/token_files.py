@@ -15,6 +15,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hinterland.llm.shared import stored
+
 BLOCK_TOKENS = 1 << 22
 
 
@@ -50,16 +52,17 @@ def document_lengths(
                 ends = np.flatnonzero(ids == end_id) + first
                 yield pd.DataFrame({"file": [file], "tokens": [tokens], "first": [first], "ends": [ends]})
 
-    found = blocks.mapInPandas(search, "file string, tokens long, first long, ends array<long>")
+    found = stored(blocks.mapInPandas(search, "file string, tokens long, first long, ends array<long>"))
+    # The running totals need two numbers of each block, not its ends.
     before = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    joined = found.withColumns(
-        {
-            "number": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
-            "open": F.coalesce(F.max(F.array_max("ends")).over(before) + 1, F.lit(0)),
-            # The last block also closes what no end id closes.
-            "last": F.col("first") + block_tokens >= F.col("tokens"),
-        }
+    totals = found.select("file", "first", F.size("ends").alias("n"), F.array_max("ends").alias("end")).select(
+        "file",
+        "first",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("number"),
+        F.coalesce(F.max("end").over(before) + 1, F.lit(0)).alias("open"),
     )
+    # The last block also closes what no end id closes.
+    joined = found.join(totals, ["file", "first"]).withColumn("last", F.col("first") + block_tokens >= F.col("tokens"))
     closed = joined.withColumn(
         "ends", F.when(F.col("last"), F.array_append("ends", F.col("tokens"))).otherwise(F.col("ends"))
     )

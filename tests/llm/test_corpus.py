@@ -179,6 +179,21 @@ def test_documents_cross_token_blocks(spark, tmp_path, block):
     assert [(r.document, r.start, r.n_tokens) for r in found] == [(0, 0, 2), (1, 3, 0), (2, 4, 4), (3, 9, 1)]
 
 
+def test_token_files_of_a_folder(spark, tmp_path):
+    def write(name, *ids):
+        (tmp_path / name).write_bytes(np.array(ids, "<u2").tobytes())
+
+    write("a", 1, 2, 65535, 65535, 3)
+    write("b")
+    write("c", 65535)
+    rows = document_lengths(spark, f"file://{tmp_path}", 65535, token_bytes=2, block_tokens=2).collect()
+    found = sorted((r.file[-1], r.document, r.start, r.n_tokens) for r in rows)
+    assert found == [("a", 0, 0, 2), ("a", 1, 3, 0), ("a", 2, 4, 1), ("c", 0, 0, 0)]
+    (tmp_path / "d").write_bytes(b"abc")
+    with pytest.raises(Exception, match="ends within a token"):
+        document_lengths(spark, f"file://{tmp_path}", 65535, token_bytes=2)
+
+
 def test_notices_need_the_right_version():
     finder = NoticeFinder(TEMPLATES)
     assert finder.find("licensed under the apache license, version 2.0")[0] == "Apache-2.0"
