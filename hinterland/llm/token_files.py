@@ -66,9 +66,17 @@ def document_lengths(
     closed = joined.withColumn(
         "ends", F.when(F.col("last"), F.array_append("ends", F.col("tokens"))).otherwise(F.col("ends"))
     )
-    starts = F.concat(F.array("open"), F.transform("ends", lambda end: end + 1))
-    each = closed.select("file", "number", "tokens", starts.alias("starts"), F.posexplode("ends").alias("i", "end"))
-    start = F.get("starts", F.col("i"))
-    return each.select(
-        "file", (F.col("number") + F.col("i")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens"), "tokens"
-    ).where("start < tokens").drop("tokens")
+    # Start and end come out together, so that no row carries its block's whole list.
+    documents = F.transform(
+        "ends",
+        lambda end, i: F.struct(
+            F.when(i == 0, F.col("open")).otherwise(F.get("ends", i - 1) + 1).alias("start"), end.alias("end")
+        ),
+    )
+    each = closed.select("file", "number", "tokens", F.posexplode(documents).alias("i", "found"))
+    return each.where("found.start < tokens").select(
+        "file",
+        (F.col("number") + F.col("i")).alias("document"),
+        F.col("found.start").alias("start"),
+        (F.col("found.end") - F.col("found.start")).alias("n_tokens"),
+    )
