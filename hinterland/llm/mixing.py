@@ -183,7 +183,8 @@ def _cutoffs(rows: DataFrame, weights: Sequence[float], share: float, max_epochs
     # The first bin whose running total passes the fraction; a source has KEY_BINS bins at most.
     last_bin = (
         reached.join(targets, reached["source"].eqNullSafe(targets["cut_source"]))
-        .where(F.col("upto") > F.col("part"))
+        # Whole epochs leave nothing to take; without a cutoff, empty texts stay out as well.
+        .where((F.col("part") > 0) & (F.col("upto") > F.col("part")))
         .groupBy("source")
         .agg(F.min(F.struct("__bin", (F.col("upto") - F.col("bin_size")).alias("before"), "part")).alias("b"))
         .select(F.col("source").alias("bin_source"), "b.*")

@@ -58,6 +58,15 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert taken.count() == sum(r.copies for r in mixed)
 
 
+def test_no_text_is_taken_more_often_than_the_most_epochs(spark):
+    # The small source can't fill its share, so all of it is taken twice.
+    rows = [(1, "one two", "a", None), (2, "", "a", None), (3, None, "a", None)]
+    rows += [(i, "w " * 50, "b", None) for i in range(4, 40)]
+    taken = take_mix(spark.createDataFrame(rows, DOCS)).where("source = 'a'").groupBy("doc_id").count()
+    assert {r.doc_id: r["count"] for r in taken.collect()} == {1: 2, 2: 2, 3: 2}
+    assert take_mix(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_lexicon_finds_its_words_and_no_others(tmp_path):
     entries = {b"ends": [1, 2], b"end": [3], b"bends": [4], b"b": [], b"\xc3\xa9nd": [70_000]}
     path = tmp_path / "lexicon"
