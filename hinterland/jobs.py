@@ -36,6 +36,9 @@ from hinterland.operators.change_sketches import (
     read_daily_sketches,
     store_daily_sketches,
 )
+from hinterland.operators.districts import fill_missing_districts as districts_of_nearest
+from hinterland.operators.handoff_drift import handoff_drift as drift_from
+from hinterland.operators.outlines import catchment_outlines as outlines_of
 from hinterland.operators.regions import largest_row_per_place
 from hinterland.operators.regions import region_totals as totals_by_region
 from hinterland.operators.spatial import nearest, pairs_within
@@ -45,6 +48,7 @@ from hinterland.plans.catchment_run import (
     scenarios_from_table,
     single_scenario,
 )
+from hinterland.plans.country_release import publish_release
 from hinterland.plans.export_job import export_clean_places as write_clean_places
 from hinterland.plans.incremental_clean import clean_incrementally
 from hinterland.plans.quality_gate import gate_report, write_gate_report
@@ -157,6 +161,11 @@ def duplicate_place_groups(spark: SparkSession, d: str) -> DataFrame:
     return A.duplicate_place_groups(K.one_row_per_place(places))
 
 
+def fill_missing_districts(spark: SparkSession, d: str) -> DataFrame:
+    """Inhabited records without a district, with the nearest place's, and whether they escape the shield."""
+    return districts_of_nearest(_gaz(spark, d), _charter(spark, d))
+
+
 def urban_areas(spark: SparkSession, d: str) -> DataFrame:
     """Continuous urban areas with their places and people."""
     return A.urban_areas(assignable_places(spark, d).where(P.coordinate_problem().isNull()))
@@ -368,6 +377,11 @@ def catchment_edges(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def catchment_outlines(spark: SparkSession, d: str) -> DataFrame:
+    """The corners of each metro's final catchment, ready to be drawn on a map."""
+    return outlines_of(catchment_edges(spark, d))
+
+
 def captures_by_round(spark: SparkSession, d: str) -> DataFrame:
     """Towns and people captured in each round."""
     caps = catchment_run(spark, d).captures()
@@ -573,6 +587,20 @@ def apply_daily_changes(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(merged_path).select(*GAZETTEER_COLUMNS)
 
 
+def country_release(spark: SparkSession, d: str) -> DataFrame:
+    """Publish each country's hand-off and catchments after the daily files; report what changed since the dump."""
+    tables = ["gazetteer", "gazetteer_changes", "gazetteer_deletes", "charter_cities"]
+    return publish_release(
+        spark,
+        S.latest_rows(_gaz(spark, d)),
+        apply_daily_changes(spark, d),
+        CF.quarantine(_changes(spark, d)),
+        _charter(spark, d),
+        out_dir=_state_dir(spark, d, "release", tables),
+        state_dir=_state_dir(spark, d, "release-runs", tables),
+    )
+
+
 def snapshot_as_of(spark: SparkSession, d: str, as_of: dt.date = SNAPSHOT_DAY) -> DataFrame:
     """The gazetteer as it stood at the end of day `as_of`."""
     return _merged(spark, d, as_of)
@@ -724,6 +752,11 @@ def place_export_rejects(spark: SparkSession, d: str) -> DataFrame:
     return PE.reload_rejects(read_table(spark, d, "place_exports"))
 
 
+def handoff_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Places that the hand-off in use lacks, still holds, or shows with old values."""
+    return drift_from(reload_place_export(spark, d), assignable_places(spark, d))
+
+
 # -- quality -------------------------------------------------------------
 def top_listed_cities(spark: SparkSession, d: str) -> DataFrame:
     """The ten most populous clean places with a charter name."""

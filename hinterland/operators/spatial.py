@@ -14,23 +14,29 @@ when the exploded right side is small by Spark's own size estimate, else a
 shuffle join on the cube key, where adaptive execution splits hot cubes.
 
 `nearest` finds, for every left point, the closest right point however far
-away, by searching rings of growing radius and only carrying the points not
-yet resolved to the next ring.
+away. It searches cubes of several sizes from the largest down and leaves out
+those that begin beyond the farthest possible nearest point, so that a point
+is only compared with the few that its own cube can't rule out.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.geo import MAX_DISTANCE_KM, haversine_from_parts, unit_vector, usable_point
 from hinterland.params import EARTH_RADIUS_KM
 from hinterland.sources.shared_state import state_root
 
+# Side of the largest cubes of the nearest search, longer than the earth's radius. As a
+# power of two, it makes every division into cubes exact.
+COARSEST_KM = 8192.0
+
 # The 27 offsets of a cube and its neighbours.
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -132,19 +138,6 @@ def pairs_within(
     )
 
 
-def closest_per_left(pairs: DataFrame, left_key: list[str], right_id: str, distance_col: str) -> DataFrame:
-    """For each left key, the right id at the smallest distance, ties to the lowest right id."""
-    best = F.min_by(
-        F.struct(F.col(right_id).alias("rid"), F.col(distance_col).alias("d")),
-        F.struct(F.col(distance_col), F.col(right_id)),
-    )
-    return (
-        pairs.groupBy(*left_key)
-        .agg(best.alias("_b"))
-        .select(*left_key, F.col("_b.rid").alias(right_id), F.col("_b.d").alias(distance_col))
-    )
-
-
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Compute `df` once, save it to the checkpoint folder and return it with its row count.
 
@@ -159,56 +152,85 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, n
 
 
-def nearest(
-    left: DataFrame,
-    right: DataFrame,
-    left_id: str = "geonameid",
-    right_id: str = "geonameid",
-    start_km: float = 90.0,
-    growth: float = 4.0,
+def _cubes(points: DataFrame, keys: Sequence[str], side: str, level: int) -> DataFrame:
+    """The distinct cubes of a level that hold points, each with the cube around it one level up."""
+    own = [F.shiftright(f"_c{a}", 2 * level).alias(f"_{side}{a}") for a in "xyz"]
+    around = [F.shiftright(f"_c{a}", 2 * level + 2).alias(f"_{side}{a}_up") for a in "xyz"]
+    return points.select(*keys, *own, *around).distinct()
+
+
+def nearest_cubes(points: DataFrame, targets: DataFrame, keys: Sequence[str] = (), levels: int = 4) -> DataFrame:
+    """Per cube of points, the cubes that can hold the nearest target of any point in it.
+
+    Both inputs need the finest level's cube as _cx, _cy, _cz. From level to level,
+    both sides' cubes are divided by four along each axis. The farthest that a
+    target of one cube can be bounds the search: cubes that begin beyond it are left
+    out, with all that they hold. Returns `keys`, _qx to _qz and _tx to _tz.
+    """
+    # The coarsest cubes meet at the centre of the earth, so eight of them hold everything.
+    whole = F.array(*[F.struct(*[F.lit(v).cast("long").alias(f"_t{a}") for a, v in zip("xyz", corner)])
+                      for corner in itertools.product((-1, 0), repeat=3)])
+    top = _cubes(points, keys, "q", levels).select(*keys, "_qx", "_qy", "_qz", F.explode(whole).alias("t"))
+    pairs = top.select(*keys, "_qx", "_qy", "_qz", "t.*")
+    apart = [F.abs(F.col(f"_q{a}") - F.col(f"_t{a}")) for a in "xyz"]
+    closest = sum((F.greatest(d - 1, F.lit(0)) * F.greatest(d - 1, F.lit(0)) for d in apart), F.lit(0))
+    farthest = sum(((d + 1) * (d + 1) for d in apart), F.lit(0))
+    one_cube = Window.partitionBy(*keys, "_qx", "_qy", "_qz")
+    for level in reversed(range(levels)):
+        pairs = pairs.withColumnsRenamed({f"_{s}{a}": f"_{s}{a}_up" for s in "qt" for a in "xyz"})
+        for side, held in (("q", points), ("t", targets)):
+            pairs = pairs.join(_cubes(held, keys, side, level), [*keys, *[f"_{side}{a}_up" for a in "xyz"]])
+        pairs = (
+            pairs.withColumn("_reach", F.min(farthest).over(one_cube))
+            .where(closest <= F.col("_reach"))
+            .select(*keys, *[f"_{s}{a}" for s in "qt" for a in "xyz"])
+        )
+    return pairs
+
+
+def nearest_by_position(
+    left: DataFrame, right: DataFrame, right_id: str = "geonameid", keys: Sequence[str] = (), levels: int = 4
 ) -> DataFrame:
+    """The nearest right point of every position on the left, however far.
+
+    Returns `keys`, latitude, longitude, r_<right_id> and distance_km, one row for
+    each distinct usable position that has a usable right point; ties go to the
+    lowest right id. `keys` names columns that must be equal on both sides; a NULL
+    equals nothing. The finest cubes measure 8,192 km / 4^levels: choose `levels`
+    so that such a cube holds few right points.
+    """
+    where = [*keys, "latitude", "longitude"]
+    side = COARSEST_KM / 4**levels
+    spots, _ = materialize(_with_cells(left.select(*where).distinct(), "latitude", "longitude", side))
+    once = right.filter(usable_point("latitude", "longitude")).groupBy(*where).agg(F.min(right_id).alias("_id"))
+    targets, _ = materialize(_with_cells(once, "latitude", "longitude", side))
+    cubes, _ = materialize(nearest_cubes(spots, targets, keys, levels))
+    near = spots.withColumnsRenamed({f"_c{a}": f"_q{a}" for a in "xyz"}).join(cubes, [*keys, "_qx", "_qy", "_qz"])
+    there = targets.select(
+        *keys, *[F.col(f"_c{a}").alias(f"_t{a}") for a in "xyz"], "_id",
+        F.col("_p").alias("_rp"), F.col("_l").alias("_rl"), F.col("_cos").alias("_rcos"),
+    )
+    pairs = near.join(there, [*keys, "_tx", "_ty", "_tz"]).select(
+        *where, "_id", haversine_from_parts("_p", "_l", "_cos", "_rp", "_rl", "_rcos").alias("_km")
+    )
+    best = F.min(F.struct("_km", "_id")).alias("_best")
+    return pairs.groupBy(*where).agg(best).select(
+        *where, F.col("_best._id").alias("r_" + right_id), F.col("_best._km").alias("distance_km")
+    )
+
+
+def nearest(left: DataFrame, right: DataFrame, left_id: str = "geonameid", right_id: str = "geonameid") -> DataFrame:
     """Nearest right point of every left point, however far.
 
     Returns (l_<left_id>, r_<right_id>, distance_km) for each left row with
     usable coordinates that has a usable right point; ties go to the lowest
-    right id. Rings grow by `growth` from `start_km` until they span the
-    sphere. A left point resolved in a ring is exact: every right point
-    within the ring's radius was compared. Only the points still unresolved
-    move on to the next ring; they are saved each ring, so the plan stays
-    linear in the number of rings.
-
-    Rows that share their coordinates, such as records without a true
+    right id. Rows that share their coordinates, such as records without a true
     position at (0, 0), are searched for once and share the answer.
     """
-    rid, spot = "r_" + right_id, ["l_latitude", "l_longitude"]
-    # Saving the inputs once keeps every ring from recomputing whatever produced them.
     points, _ = materialize(
         left.select(left_id, "latitude", "longitude").filter(usable_point("latitude", "longitude"))
     )
-    todo, remaining = materialize(points.select("latitude", "longitude").distinct())
-    targets, n_targets = materialize(
-        right.filter(usable_point("latitude", "longitude"))
-        .groupBy("latitude", "longitude")
-        .agg(F.min(right_id).alias(right_id))
-    )
-    found = []
-    radius = float(start_km) if n_targets else MAX_DISTANCE_KM
-    while True:
-        last = radius >= MAX_DISTANCE_KM
-        ring = pairs_within(todo, targets, min(radius, MAX_DISTANCE_KM * (1 + 1e-9)))
-        # Each ring's answers are saved once: the next ring's unresolved
-        # points and the final union both read them instead of redoing the join.
-        best, resolved = materialize(closest_per_left(ring.select(*spot, rid, "distance_km"), spot, rid, "distance_km"))
-        best = best.withColumnsRenamed({"l_latitude": "latitude", "l_longitude": "longitude"})
-        found.append(best)
-        remaining -= resolved
-        if last or remaining <= 0:
-            break
-        todo = todo.join(best, ["latitude", "longitude"], "left_anti")
-        radius = radius * growth
-    answers = found[0]
-    for extra in found[1:]:
-        answers = answers.unionByName(extra)
+    answers = nearest_by_position(points, right, right_id)
     return points.join(answers, ["latitude", "longitude"]).select(
-        F.col(left_id).alias("l_" + left_id), rid, "distance_km"
+        F.col(left_id).alias("l_" + left_id), "r_" + right_id, "distance_km"
     )

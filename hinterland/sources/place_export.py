@@ -20,11 +20,17 @@ from hinterland.schema import GAZETTEER_SCHEMA, PLACE_COLUMNS
 TEXT_COLUMNS = list(PLACE_COLUMNS)
 
 
-def write_places_csv(places: DataFrame, path: str, columns: Sequence[str] = PLACE_COLUMNS) -> None:
-    """Write places as one folder of CSV part files with a header, replacing old output."""
+def write_places_csv(
+    places: DataFrame, path: str, columns: Sequence[str] = PLACE_COLUMNS, by: Sequence[str] = ()
+) -> None:
+    """Write places as one folder of CSV part files with a header, replacing old output.
+
+    With `by`, each value of those columns gets a folder of its own.
+    """
     (
         places.select(*columns)
         .write.mode("overwrite")
+        .partitionBy(*by)
         .option("header", "true")
         .option("escape", '"')
         .option("emptyValue", "")
