@@ -30,7 +30,11 @@ COPIES = 4
 REACH = 1.6
 PROBES = 32
 PROBE_SHARE = 0.25
+#: Links of a centroid, and centroids where every search begins.
 DEGREE = 16
+STARTS = 32
+#: Nearest centroids that a search keeps to follow, at least.
+BEAM = 48
 BLOCK_ROWS = 2000
 #: Vectors that are compared with the centroids at a time.
 ROWS_AT_ONCE = 500
@@ -45,38 +49,56 @@ class CentroidGraph:
         self.centroids = centroids
         self.squares = (centroids**2).sum(axis=1)
         degree = min(DEGREE, len(centroids))
-        self.links = np.argsort(self._distances(centroids, np.arange(len(centroids))[None]), axis=1)[:, :degree]
-        self.starts = np.unique(np.linspace(0, len(centroids) - 1, min(64, len(centroids))).astype(int))
+        self.links = np.concatenate(
+            [
+                np.argsort(self.squares - 2 * centroids[start : start + ROWS_AT_ONCE] @ centroids.T, axis=1)[:, :degree]
+                for start in range(0, len(centroids), ROWS_AT_ONCE)
+            ]
+        )
+        self.starts = np.unique(np.linspace(0, len(centroids) - 1, min(STARTS, len(centroids))).astype(int))
 
     def search(self, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per vector, the `most` nearest centroids found and their distances, nearest first."""
-        width = min(max(most, DEGREE), len(self.centroids))
-        if width * DEGREE >= len(self.centroids):  # so many links lead nearly everywhere
-            every = np.broadcast_to(np.arange(len(self.centroids)), (len(vectors), len(self.centroids)))
-            ids, squares = self._nearest(vectors, every, width)
-            return ids[:, :most], np.sqrt(squares[:, :most])
-        found = np.broadcast_to(self.starts, (len(vectors), len(self.starts)))
-        best = self._nearest(vectors, found, width)
+        """Per vector, up to `most` nearest centroids found and their distances, nearest first.
+
+        A place that the walk could not fill has an infinite distance.
+        """
+        width = min(max(most, BEAM), len(self.centroids))
+        opened = max(4, width // 4)
+        numbers = max(len(self.starts), opened * self.links.shape[1]) * vectors.shape[1]
+        step = max(1, NUMBERS_AT_ONCE // numbers)
+        found = [self._walk(vectors[i : i + step], width, opened) for i in range(0, len(vectors), step)]
+        ids, squares = (np.concatenate(part)[:, :most] for part in zip(*found))
+        return ids, np.sqrt(squares)
+
+    def _walk(self, vectors: np.ndarray, width: int, at_once: int) -> tuple[np.ndarray, np.ndarray]:
+        """Follow the links of the nearest centroids found until the best `width` lead to no better one.
+
+        Only centroids that a link leads to are compared with a vector.
+        """
+        reached = np.broadcast_to(self.starts, (len(vectors), len(self.starts)))
+        ids = np.zeros((len(vectors), width), dtype=int)
+        squares, closed = np.full(ids.shape, np.inf), np.ones(ids.shape, dtype=bool)
         while True:
-            around = self.links[best[0]].reshape(len(vectors), -1)
-            better = self._nearest(vectors, np.concatenate([best[0], around], axis=1), width)
-            if better[1].shape == best[1].shape and np.array_equal(better[1], best[1]):
-                return best[0][:, :most], np.sqrt(best[1][:, :most])
-            best = better
+            ids = np.concatenate([ids, reached], axis=1)
+            squares = np.concatenate([squares, self._distances(vectors, reached)], axis=1)
+            closed = np.concatenate([closed, np.zeros(reached.shape, dtype=bool)], axis=1)
+            # A centroid that was reached again counts once, as followed if it was.
+            order = np.lexsort((~closed, np.isinf(squares), ids), axis=1)
+            ids, squares, closed = (np.take_along_axis(part, order, axis=1) for part in (ids, squares, closed))
+            squares[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
+            order = np.argsort(squares, axis=1, kind="stable")[:, :width]
+            ids, squares, closed = (np.take_along_axis(part, order, axis=1) for part in (ids, squares, closed))
+            waiting = ~closed & np.isfinite(squares)
+            if not waiting.any():
+                return ids, squares
+            nearest = np.argsort(~waiting, axis=1, kind="stable")[:, :at_once]
+            reached = self.links[np.take_along_axis(ids, nearest, axis=1)].reshape(len(vectors), -1)
+            np.put_along_axis(closed, nearest, True, axis=1)
 
     def _distances(self, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        products = np.take_along_axis(
-            vectors @ self.centroids.T, np.broadcast_to(ids, (len(vectors), ids.shape[1])), axis=1
-        )
+        products = (self.centroids[ids] @ vectors[:, :, None])[:, :, 0]
         return np.maximum((vectors**2).sum(axis=1)[:, None] + self.squares[ids] - 2 * products, 0)
 
-    def _nearest(self, vectors: np.ndarray, ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.sort(ids, axis=1)
-        distance = self._distances(vectors, ids)
-        distance[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
-        order = np.argsort(distance, axis=1, kind="stable")[:, :width]
-        return np.take_along_axis(ids, order, axis=1), np.take_along_axis(distance, order, axis=1)
-
 
 def balanced_centroids(points: np.ndarray, lists: int, seed: int = 5) -> np.ndarray:
     """Means of `lists` groups of nearly equal size, by halving along two-means splits."""
@@ -123,7 +145,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 for start in range(0, len(batch), ROWS_AT_ONCE):
                     rows = batch.iloc[start : start + ROWS_AT_ONCE]
                     ids, distance = graph.value.search(np.stack(rows["embedding"]).astype(np.float64), most)
-                    near = distance <= distance[:, :1] * ratio + 1e-9
+                    near = np.isfinite(distance) & (distance <= distance[:, :1] * ratio + 1e-9)
                     yield rows.assign(lists=[list(i[n]) for i, n in zip(ids, near)])
 
         return place

@@ -14,7 +14,7 @@ from hinterland.llm.lexicon import Lexicon, compile_lexicon
 from hinterland.llm.licenses import NoticeFinder, TEMPLATES
 from hinterland.llm.mixing import mix_sources, take_mix
 from hinterland.llm.near_dedup import near_duplicates
-from hinterland.llm.neighbours import nearest_neighbours
+from hinterland.llm.neighbours import CentroidGraph, nearest_neighbours
 from hinterland.llm.quotes import link_quotes
 from hinterland.llm.token_files import document_lengths
 from hinterland.llm.toxicity import Scorer, fit
@@ -188,6 +188,21 @@ def test_documents_cross_token_blocks(spark, tmp_path, block):
     assert [(r.document, r.start, r.n_tokens) for r in found] == [(0, 0, 2), (1, 3, 0), (2, 4, 4), (3, 9, 1)]
 
 
+def test_the_centroid_graph_finds_the_nearest_without_comparing_all():
+    random = np.random.default_rng(1)
+    centroids, vectors = random.normal(size=(3000, 8)), random.normal(size=(60, 8))
+    graph, compared = CentroidGraph(centroids), []
+    distances = graph._distances
+    graph._distances = lambda v, ids: compared.append(ids.size) or distances(v, ids)
+    found, distance = graph.search(vectors, 4)
+    every = np.sqrt(((vectors[:, None] - centroids) ** 2).sum(axis=2))
+    assert np.mean([len({*f} & {*e}) / 4 for f, e in zip(found, np.argsort(every, axis=1)[:, :4])]) > 0.9
+    assert np.allclose(distance, np.take_along_axis(every, found, axis=1))
+    assert sum(compared) < every.size / 4
+    one = CentroidGraph(centroids[:1]).search(vectors, 4)
+    assert one[0].shape == (60, 1) and np.isfinite(one[1]).all()
+
+
 def test_token_files_of_a_folder(spark, tmp_path):
     def write(name, *ids):
         (tmp_path / name).write_bytes(np.array(ids, "<u2").tobytes())
