@@ -20,9 +20,11 @@ Scale notes:
 * Distances are computed once. No radius exceeds a scenario's max_r, so the
   pairs within max_r hold everything a round can use. They come from the
   cube-cell equi-join of `hinterland.operators.spatial`, are hash-partitioned
-  by scenario, region and town and persisted; each round's anti-join with
-  earlier captures, join with the current radii and arg-max per town then
-  run without moving the pairs again.
+  by scenario, region and town and persisted; each round's join with the
+  metros' radii and arg-max per town then run without moving the pairs again.
+* Captured towns need no list of their own: a town was captured earlier
+  exactly if an earlier radius of some metro reached it. So a round sends only
+  a row per metro to the executors, never one per town.
 * Each round writes its captures and the metros' history into the run
   folder, so the plan of a round never grows with the rounds before it and a
   stopped run resumes after its last completed round with the same result.
@@ -32,6 +34,7 @@ Scale notes:
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from dataclasses import dataclass
@@ -211,9 +214,8 @@ class CatchmentRun:
         """Every (town, metro) pair a round can use, with the town's population.
 
         Hash-partitioned by (scenario_id, town_id) and kept in executor memory
-        (spilling to disk) for the whole run: each round's anti-join with
-        earlier captures and its arg-max per town then reuse this layout
-        instead of shuffling the pairs again. The lineage is a single join and
+        (spilling to disk) for the whole run: each round's arg-max per town
+        then reuses this layout instead of shuffling the pairs again. The lineage is a single join and
         never grows with the rounds, so a lost executor just recomputes its
         partitions.
 
@@ -254,7 +256,8 @@ class CatchmentRun:
             )
         )
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return pairs.repartition(n, *KEY, "town_id").persist(StorageLevel.MEMORY_AND_DISK)
+        by_town = pairs.repartition(n, *KEY, "town_id")
+        return by_town.persist(StorageLevel.MEMORY_AND_DISK)
 
     def _radius(self, pop_col: str = "current_pop"):
         sc = self.scenarios
@@ -359,24 +362,31 @@ class CatchmentRun:
             )
         return base.filter(F.col("scenario_id").isin(active))
 
-    def _round(self, r: int, active: list[int], pairs: DataFrame) -> dict[int, int]:
-        state = self._metro_state(r, active).withColumn("radius_km", self._radius())
-        radii = state.select(*KEY, "metro_id", "radius_km")
-        open_pairs = pairs.filter(F.col("scenario_id").isin(active))
+    def _winners(self, r: int, active: list[int], state: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The metro that captures each town in round r; towns captured earlier give no row."""
+        radii = state.select(*KEY, "metro_id", "radius_km", F.lit(None).cast("double").alias("reached_km"))
         if r > 1:
-            before = (
+            reached = (
                 self._rounds()
-                .filter((F.col("round") < r) & (F.col("kind") == "c"))
-                .select(*KEY, "town_id")
+                .filter((F.col("round") < r) & (F.col("kind") == "h"))
+                .groupBy(*KEY, "metro_id")
+                .agg(F.max("radius_km").alias("reached_km"))
             )
-            open_pairs = open_pairs.join(before, [*KEY, "town_id"], "left_anti")
+            radii = radii.drop("reached_km").join(reached, [*KEY, "metro_id"], "left")
+        # An earlier capture outweighs every pull, so its town has no winner in this round.
+        captured = F.col("distance_km") <= F.col("reached_km")
         scored = (
-            open_pairs.join(radii, [*KEY, "metro_id"], "inner")
-            .filter(F.col("distance_km") <= F.col("radius_km"))
-            .withColumn("impact", impact("distance_km", "radius_km"))
+            pairs.filter(F.col("scenario_id").isin(active))
+            .join(radii, [*KEY, "metro_id"], "inner")
+            .filter(F.col("distance_km") <= F.greatest("radius_km", "reached_km"))
+            .withColumn("impact", F.when(captured, F.lit(math.inf)).otherwise(impact("distance_km", "radius_km")))
         )
+        return strongest_metro(scored, keys=KEY, carry=("town_pop",)).filter(F.col("impact") < math.inf)
+
+    def _round(self, r: int, active: list[int], pairs: DataFrame) -> dict[int, int]:
+        state = self._metro_state(r, active).withColumn("radius_km", self._radius())
         # Both the captures and the metros' gains read the winners.
-        winners = strongest_metro(scored, keys=KEY, carry=("town_pop",)).persist(StorageLevel.MEMORY_AND_DISK)
+        winners = self._winners(r, active, state, pairs).persist(StorageLevel.MEMORY_AND_DISK)
         gains = winners.groupBy(*KEY, "metro_id").agg(
             F.count(F.lit(1)).alias("captured_towns"), F.sum("town_pop").alias("captured_pop")
         )

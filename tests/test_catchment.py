@@ -1,5 +1,7 @@
 """The iterative catchment assignment on small hand-made scenarios."""
 
+import contextlib
+import io
 import math
 import os
 
@@ -162,3 +164,29 @@ def test_resume_after_a_stop_gives_the_same_result(spark, scratch, monkeypatch):
     resumed = CatchmentRun(spark, places, scen, os.path.join(scratch, "resumed")).run()
     assert calls[0] == 3
     assert sorted(map(tuple, resumed.towns().collect())) == want
+
+
+def _plan(df):
+    """The physical plan, as Spark prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()
+
+
+CHAIN = [
+    (1, "Aldra", 200_000, 0.0, 0.0),
+    (2, "Brim", 150_000, 0.0, 0.1),
+    (3, "Cove", 100_000, 0.0, 0.2),
+    (4, "Dell", 1_000, 0.0, 0.25),
+]
+
+
+def test_a_round_takes_only_metros_besides_the_pairs(spark, scratch):
+    run = _run(spark, scratch, CHAIN)
+    state = run._metro_state(2, [1]).withColumn("radius_km", run._radius())
+    pairs = run._pairs()
+    winners = run._winners(2, [1], state, pairs)
+    plan = _plan(winners)
+    assert [(r.town_id, r.metro_id) for r in winners.collect()] == [(3, 1)]
+    pairs.unpersist()
+    assert "LeftAnti" not in plan
