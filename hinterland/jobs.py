@@ -368,7 +368,7 @@ def catchment_edges(spark: SparkSession, d: str) -> DataFrame:
     """Town-to-metro edges of the final assignment with both endpoints' coordinates."""
     run = catchment_run(spark, d)
     towns = _one(run.towns()).filter(F.col("metro_id").isNotNull())
-    coords = run.sites().filter(F.col("role") == "metro").select(
+    coords = run.metro_sites().select(
         F.col("geonameid").alias("metro_id"), F.col("latitude").alias("target_lat"), F.col("longitude").alias("target_lon")
     )
     return towns.join(coords, "metro_id", "inner").select(

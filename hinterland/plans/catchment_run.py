@@ -56,6 +56,10 @@ from hinterland.sources.shared_state import committed
 # rather than brought to the driver.
 MAX_SCENARIOS = 1000
 
+# Up to so many metros, over all scenarios, are copied to every executor in joins.
+# With more, Spark chooses how to join.
+MAX_COPIED_METROS = 1_000_000
+
 KEY = ("scenario_id", "region")
 
 SCENARIO_SCHEMA = T.StructType(
@@ -169,6 +173,7 @@ class CatchmentRun:
         self.scenarios = scenarios
         self.state_dir = state_dir
         self._sites = None
+        self._few_metros = None
 
     # -- paths -----------------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -210,6 +215,21 @@ class CatchmentRun:
             self._sites = self.spark.read.schema(SITES_SCHEMA).parquet(path)
         return self._sites
 
+    def _per_metro(self, df: DataFrame) -> DataFrame:
+        """`df`, with a row per metro, marked to be copied to every executor in joins if metros are few.
+
+        By the size of the files, which hold the towns too, Spark would often
+        move all towns or pairs to the metros instead.
+        """
+        if self._few_metros is None:
+            metros = self.sites().filter(F.col("role") == "metro")
+            self._few_metros = metros.count() <= MAX_COPIED_METROS
+        return F.broadcast(df) if self._few_metros else df
+
+    def metro_sites(self) -> DataFrame:
+        """The sites that are metros, ready to be joined to towns."""
+        return self._per_metro(self.sites().filter(F.col("role") == "metro"))
+
     def _pairs(self) -> DataFrame:
         """Every (town, metro) pair a round can use, with the town's population.
 
@@ -484,6 +504,9 @@ class CatchmentRun:
             "impact",
             F.col("round").alias("iteration_captured"),
         )
+        # Captures are as many as towns. Their files are so compact that Spark would
+        # take them for a small table and bring them all to the driver.
+        caps = caps.hint("merge")
         return (
             towns.join(caps, [*KEY, "geonameid"], "left")
             .join(metro_names, [*KEY, "metro_id"], "left")

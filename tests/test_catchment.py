@@ -190,3 +190,9 @@ def test_a_round_takes_only_metros_besides_the_pairs(spark, scratch):
     assert [(r.town_id, r.metro_id) for r in winners.collect()] == [(3, 1)]
     pairs.unpersist()
     assert "LeftAnti" not in plan
+
+
+def test_captures_are_not_sent_through_the_driver(spark, scratch):
+    towns = _run(spark, scratch, CHAIN).towns()
+    assert _plan(towns).count("SortMergeJoin") == 1
+    assert {r.geonameid: r.iteration_captured for r in towns.collect()} == {2: 1, 3: 2, 4: 3}
