@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hinterland.operators.catchment import contested_towns, round_one_captures, split_by_threshold
 from hinterland.params import CatchmentParams
-from hinterland.plans.catchment_run import CatchmentRun, single_scenario
+from hinterland.plans.catchment_run import CatchmentRun, Scenario, single_scenario
 
 SCHEMA = "geonameid long, name string, population long, latitude double, longitude double, admin2_code string"
 
@@ -196,3 +196,10 @@ def test_captures_are_not_sent_through_the_driver(spark, scratch):
     towns = _run(spark, scratch, CHAIN).towns()
     assert _plan(towns).count("SortMergeJoin") == 1
     assert {r.geonameid: r.iteration_captured for r in towns.collect()} == {2: 1, 3: 2, 4: 3}
+
+
+def test_scenarios_capture_a_town_each_in_its_own_round(spark, scratch):
+    scenarios = [Scenario(1, 200_000, 10.0, 90.0, 19), Scenario(2, 200_000, 25.0, 90.0, 19)]
+    run = CatchmentRun(spark, _places(spark, CHAIN), scenarios, os.path.join(scratch, "run")).run()
+    rounds = {(r.scenario_id, r.town_id): r.round for r in run.captures().collect()}
+    assert rounds == {(1, 2): 1, (1, 3): 2, (1, 4): 3, (2, 2): 1, (2, 3): 1, (2, 4): 1}
