@@ -307,19 +307,21 @@ def metro_handover(spark: SparkSession, d: str) -> DataFrame:
 
     A town that a scenario leaves without a metro has NULL there.
     """
-    towns = scenario_run(spark, d).towns()
-    a = towns.select(
-        "geonameid", "name", "population", F.col("scenario_id").alias("scenario_a"),
-        F.col("metro_id").alias("metro_a"), F.col("distance_km").alias("distance_a_km"),
-    )
-    b = towns.select(
-        "geonameid", F.col("scenario_id").alias("scenario_b"),
-        F.col("metro_id").alias("metro_b"), F.col("distance_km").alias("distance_b_km"),
-    )
-    moved = (F.col("scenario_a") < F.col("scenario_b")) & ~F.col("metro_a").eqNullSafe(F.col("metro_b"))
-    return a.join(b, "geonameid").where(moved).select(
-        "scenario_a", "scenario_b", "geonameid", "name", "population",
-        "metro_a", "distance_a_km", "metro_b", "distance_b_km",
+    outcome = F.struct("scenario_id", "metro_id", "distance_km")
+    towns = (
+        scenario_run(spark, d).towns().groupBy("geonameid", "name", "population").agg(F.collect_list(outcome).alias("runs"))
+    )
+
+    def moved(b):
+        later = b["scenario_id"] > F.col("a.scenario_id")
+        return later & ~b["metro_id"].eqNullSafe(F.col("a.metro_id"))
+
+    pairs = towns.select("*", F.explode("runs").alias("a")).select("*", F.explode(F.filter("runs", moved)).alias("b"))
+    return pairs.select(
+        F.col("a.scenario_id").alias("scenario_a"), F.col("b.scenario_id").alias("scenario_b"),
+        "geonameid", "name", "population",
+        F.col("a.metro_id").alias("metro_a"), F.col("a.distance_km").alias("distance_a_km"),
+        F.col("b.metro_id").alias("metro_b"), F.col("b.distance_km").alias("distance_b_km"),
     )
 
 

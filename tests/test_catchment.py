@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hinterland import jobs
 from hinterland.operators.catchment import contested_towns, round_one_captures, split_by_threshold
 from hinterland.params import CatchmentParams
 from hinterland.plans.catchment_run import CatchmentRun, Scenario, single_scenario
@@ -203,3 +204,13 @@ def test_scenarios_capture_a_town_each_in_its_own_round(spark, scratch):
     run = CatchmentRun(spark, _places(spark, CHAIN), scenarios, os.path.join(scratch, "run")).run()
     rounds = {(r.scenario_id, r.town_id): r.round for r in run.captures().collect()}
     assert rounds == {(1, 2): 1, (1, 3): 2, (1, 4): 3, (2, 2): 1, (2, 3): 1, (2, 4): 1}
+
+
+def test_handover_compares_scenarios_without_joining_the_towns_again(spark, scratch, monkeypatch):
+    scenarios = [Scenario(i, 200_000, 10.0, 90.0, rounds) for i, rounds in ((1, 1), (2, 2), (3, 19))]
+    run = CatchmentRun(spark, _places(spark, CHAIN), scenarios, os.path.join(scratch, "run")).run()
+    monkeypatch.setattr(jobs, "scenario_run", lambda spark, d: run)
+    moved = jobs.metro_handover(spark, "")
+    assert _plan(moved).count("SortMergeJoin") == 1
+    found = sorted((r.scenario_a, r.scenario_b, r.geonameid, r.metro_a, r.metro_b) for r in moved.collect())
+    assert found == [(1, 2, 3, None, 1), (1, 3, 3, None, 1), (1, 3, 4, None, 1), (2, 3, 4, None, 1)]
