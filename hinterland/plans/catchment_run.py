@@ -493,7 +493,7 @@ class CatchmentRun:
     def towns(self) -> DataFrame:
         """Every town with its final metro (NULL columns for an orphan)."""
         towns = self.sites().filter(F.col("role") == "town")
-        metro_names = self.sites().filter(F.col("role") == "metro").select(
+        metro_names = self.metro_sites().select(
             *KEY, F.col("geonameid").alias("metro_id"), F.col("name").alias("metro_name")
         )
         caps = self.captures().select(
