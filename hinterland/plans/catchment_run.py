@@ -276,7 +276,7 @@ class CatchmentRun:
             )
         )
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        by_town = pairs.repartition(n, *KEY, "town_id")
+        by_town = pairs.repartition(n, *KEY, "town_id").sortWithinPartitions(*KEY, "town_id")
         return by_town.persist(StorageLevel.MEMORY_AND_DISK)
 
     def _radius(self, pop_col: str = "current_pop"):
@@ -397,7 +397,7 @@ class CatchmentRun:
         captured = F.col("distance_km") <= F.col("reached_km")
         scored = (
             pairs.filter(F.col("scenario_id").isin(active))
-            .join(radii, [*KEY, "metro_id"], "inner")
+            .join(self._per_metro(radii), [*KEY, "metro_id"], "inner")
             .filter(F.col("distance_km") <= F.greatest("radius_km", "reached_km"))
             .withColumn("impact", F.when(captured, F.lit(math.inf)).otherwise(impact("distance_km", "radius_km")))
         )

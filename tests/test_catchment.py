@@ -206,6 +206,19 @@ def test_scenarios_capture_a_town_each_in_its_own_round(spark, scratch):
     assert rounds == {(1, 2): 1, (1, 3): 2, (1, 4): 3, (2, 2): 1, (2, 3): 1, (2, 4): 1}
 
 
+def test_towns_and_pairs_stay_in_place_when_metros_join_them(spark, scratch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        run = _run(spark, scratch, CHAIN)
+        assert _plan(run.towns()).count("SortMergeJoin") == 1
+        state, pairs = run._metro_state(1, [1]).withColumn("radius_km", run._radius()), run._pairs()
+        assert "SortMergeJoin" not in _plan(run._winners(1, [1], state, pairs)).split("InMemoryRelation")[0]
+        pairs.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_handover_compares_scenarios_without_joining_the_towns_again(spark, scratch, monkeypatch):
     scenarios = [Scenario(i, 200_000, 10.0, 90.0, rounds) for i, rounds in ((1, 1), (2, 2), (3, 19))]
     run = CatchmentRun(spark, _places(spark, CHAIN), scenarios, os.path.join(scratch, "run")).run()
