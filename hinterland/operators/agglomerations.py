@@ -18,6 +18,9 @@ SAME_PLACE_KM = 1.0
 AREA_LINK_KM = 5.0
 CORE_PEOPLE = 20_000
 
+# Few places share a name, so cubes of several times the distance still hold few of them.
+NAMESAKE_CUBES = 4
+
 
 def duplicate_place_groups(places: DataFrame, max_km: float = SAME_PLACE_KM) -> DataFrame:
     """Places that are one place under several ids.
@@ -32,7 +35,8 @@ def duplicate_place_groups(places: DataFrame, max_km: float = SAME_PLACE_KM) ->
     named, _ = materialize(places.withColumn("folded", fold_name("name")).where("folded != ''"))
     spot = ["folded", "latitude", "longitude"]
     points = named.groupBy(*spot).agg(F.min("geonameid").alias("point"))
-    near = pairs_within(points, points, max_km, keys=("folded",)).where("l_point < r_point")
+    near = pairs_within(points, points, max_km, keys=("folded",), side_km=NAMESAKE_CUBES * max_km)
+    near = near.where("l_point < r_point")
     shared = named.join(points, spot).where("geonameid != point")
     links = near.select(F.col("l_point").alias("a"), F.col("r_point").alias("b")).union(
         shared.select("point", "geonameid")

@@ -4,8 +4,9 @@
 is placed on the sphere in 3-D Cartesian kilometres and bucketed into cubes
 whose side is `max_km`. A chord is never longer than its arc, so two points
 within `max_km` along the surface lie in the same or in neighbouring cubes:
-the right side is exploded to its 27 neighbour cubes, the join is an
-equi-join on the cube, and the exact haversine distance filters the result.
+the right side is exploded to those of its 27 neighbour cubes that begin
+within `max_km`, the join is an equi-join on the cube, and the exact haversine
+distance filters the result.
 Each left point has one cube, so no pair repeats. Poles and the date line
 need no special case, since cubes know nothing of latitude and longitude.
 
@@ -53,14 +54,21 @@ def _with_cells(df: DataFrame, lat: str, lon: str, side_km: float) -> DataFrame:
     )
 
 
-def _neighbour_cells(df: DataFrame, lat: str, lon: str, side_km: float) -> DataFrame:
+def _neighbour_cells(df: DataFrame, lat: str, lon: str, side_km: float, max_km: float) -> DataFrame:
+    """Usable rows as in `_with_cells`, once for every cube that begins within max_km of them."""
     offsets = F.array(
         *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
           for dx, dy, dz in _NEIGHBOURS]
     )
     cells = _with_cells(df, lat, lon, side_km)
+    side, gap_sq = F.lit(float(side_km)), F.lit(0.0)
+    for a in "xyz":
+        above = F.col(f"_{a}") - F.col(f"_c{a}") * side
+        gap = F.when(F.col(f"_o.d{a}") < 0, above).when(F.col(f"_o.d{a}") > 0, side - above).otherwise(F.lit(0.0))
+        gap_sq = gap_sq + gap * gap
     return (
         cells.withColumn("_o", F.explode(offsets))
+        .filter(gap_sq <= _chord_bound_sq(max_km))
         .withColumns(
             {
                 "_cx": F.col("_cx") + F.col("_o.dx"),
@@ -89,6 +97,7 @@ def pairs_within(
     distance_col: str = "distance_km",
     keys: tuple[str, ...] = (),
     limit=None,
+    side_km: float | None = None,
 ) -> DataFrame:
     """All (left, right) pairs with haversine distance <= max_km.
 
@@ -98,7 +107,9 @@ def pairs_within(
     must be equal on both sides (for example a scenario id); they are
     returned once, unprefixed. `limit`, a column of the joined row (for
     example a per-scenario reach), lowers the bound per pair; it must not
-    exceed max_km.
+    exceed max_km. `side_km` makes the cubes larger than max_km: a right point
+    then goes to fewer cubes and is compared with more left points, which pays
+    where `keys` leave few points in a cube.
 
     Candidates from neighbouring cubes first pass a chord test (plain
     arithmetic on the Cartesian positions); the exact haversine distance,
@@ -109,7 +120,7 @@ def pairs_within(
         raise ValueError(f"max_km must be positive, got {max_km}")
     # A cube side of at least max_km keeps every pair within neighbouring
     # cubes; past the sphere's diameter one cube holds everything.
-    side = min(float(max_km), 2.0 * MAX_DISTANCE_KM) * (1 + 1e-9)
+    side = min(max(float(max_km), side_km or 0.0), 2.0 * MAX_DISTANCE_KM) * (1 + 1e-9)
     lcols = [c for c in left.columns if c not in keys]
     rcols = [c for c in right.columns if c not in keys]
     l_ren = left.select(*keys, *[F.col(c).alias(left_prefix + c) for c in lcols])
@@ -118,7 +129,7 @@ def pairs_within(
     rlat, rlon = right_prefix + "latitude", right_prefix + "longitude"
     parts = ("x", "y", "z", "p", "l", "cos")
     lc = _with_cells(l_ren, llat, llon, side).withColumnsRenamed({f"_{a}": f"_l{a}" for a in parts})
-    rc = _neighbour_cells(r_ren, rlat, rlon, side).withColumnsRenamed({f"_{a}": f"_r{a}" for a in parts})
+    rc = _neighbour_cells(r_ren, rlat, rlon, side, max_km).withColumnsRenamed({f"_{a}": f"_r{a}" for a in parts})
     joined = lc.join(rc, [*keys, "_cx", "_cy", "_cz"], "inner")
     chord_sq = sum(((F.col(f"_l{a}") - F.col(f"_r{a}")) * (F.col(f"_l{a}") - F.col(f"_r{a}")) for a in "xyz"),
                    F.lit(0.0))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hinterland.functions.geo import haversine_km, impact, influence_radius_km
-from hinterland.operators.spatial import nearest, pairs_within
+from hinterland.operators.spatial import _neighbour_cells, nearest, pairs_within
 
 
 def _hav(lat1, lon1, lat2, lon2):
@@ -114,3 +114,14 @@ def test_distance_join_plan_has_no_cartesian_product(spark):
     plan = out.getvalue()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_larger_cubes_give_the_same_pairs_from_fewer_copies(spark):
+    rng = random.Random(3)
+    rows = [(i, 50 + rng.random() / 10, 20 + rng.random() / 10) for i in range(400)]
+    points = spark.createDataFrame(rows, "geonameid long, latitude double, longitude double")
+    ids = ("l_geonameid", "r_geonameid")
+    exact = {(a[0], b[0]) for a in rows for b in rows if _hav(*a[1:], *b[1:]) <= 1}
+    for side in (None, 4.0):
+        assert {tuple(r) for r in pairs_within(points, points, 1.0, side_km=side).select(*ids).collect()} == exact
+    assert _neighbour_cells(points, "latitude", "longitude", 4.0, 1.0).count() < 6 * len(rows)
