@@ -204,11 +204,9 @@ def nearest_metro(spark: SparkSession, d: str) -> DataFrame:
     places = assignable_places(spark, d)
     metros, towns = C.split_by_threshold(places, DEFAULT_PARAMS.threshold)
     near = nearest(towns, metros)
-    return towns.select("geonameid").join(
-        near.select(F.col("l_geonameid").alias("geonameid"), F.col("r_geonameid").alias("metro_id"), "distance_km"),
-        "geonameid",
-        "left",
-    )
+    found = near.select(F.col("l_geonameid").alias("geonameid"), F.col("r_geonameid").alias("metro_id"), "distance_km")
+    # As many rows as towns: not to be sent through the driver.
+    return towns.select("geonameid").join(found.hint("merge"), "geonameid", "left")
 
 
 def _metro_pairs(spark, d, max_km: float) -> DataFrame:
@@ -431,7 +429,8 @@ def orphan_towns(spark: SparkSession, d: str) -> DataFrame:
         F.col("r_geonameid").alias("nearest_metro_id"),
         F.col("distance_km").alias("nearest_distance_km"),
     )
-    return orphans.select("geonameid", "name", "population").join(near, "geonameid", "left")
+    # As many rows as orphans: not to be sent through the driver.
+    return orphans.select("geonameid", "name", "population").join(near.hint("merge"), "geonameid", "left")
 
 
 def catchment_population_balance(spark: SparkSession, d: str) -> DataFrame:

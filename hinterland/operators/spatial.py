@@ -216,7 +216,12 @@ def nearest_by_position(
     once = right.filter(usable_point("latitude", "longitude")).groupBy(*where).agg(F.min(right_id).alias("_id"))
     targets, _ = materialize(_with_cells(once, "latitude", "longitude", side))
     cubes, _ = materialize(nearest_cubes(spots, targets, keys, levels))
-    near = spots.withColumnsRenamed({f"_c{a}": f"_q{a}" for a in "xyz"}).join(cubes, [*keys, "_qx", "_qy", "_qz"])
+    # Positions are as many as the points: they are never brought to the driver for a join.
+    near = (
+        spots.withColumnsRenamed({f"_c{a}": f"_q{a}" for a in "xyz"})
+        .hint("merge")
+        .join(cubes, [*keys, "_qx", "_qy", "_qz"])
+    )
     there = targets.select(
         *keys, *[F.col(f"_c{a}").alias(f"_t{a}") for a in "xyz"], "_id",
         F.col("_p").alias("_rp"), F.col("_l").alias("_rl"), F.col("_cos").alias("_rcos"),
@@ -242,6 +247,6 @@ def nearest(left: DataFrame, right: DataFrame, left_id: str = "geonameid", right
         left.select(left_id, "latitude", "longitude").filter(usable_point("latitude", "longitude"))
     )
     answers = nearest_by_position(points, right, right_id)
-    return points.join(answers, ["latitude", "longitude"]).select(
+    return points.join(answers.hint("merge"), ["latitude", "longitude"]).select(
         F.col(left_id).alias("l_" + left_id), "r_" + right_id, "distance_km"
     )

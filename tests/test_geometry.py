@@ -125,3 +125,10 @@ def test_larger_cubes_give_the_same_pairs_from_fewer_copies(spark):
     for side in (None, 4.0):
         assert {tuple(r) for r in pairs_within(points, points, 1.0, side_km=side).select(*ids).collect()} == exact
     assert _neighbour_cells(points, "latitude", "longitude", 4.0, 1.0).count() < 6 * len(rows)
+
+
+def test_the_nearest_search_sends_no_points_through_the_driver(spark):
+    points = spark.createDataFrame([(i, i / 10, 0.0) for i in range(50)], "geonameid long, latitude double, longitude double")
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        nearest(points, points.where("geonameid % 10 = 0")).explain()
+    assert out.getvalue().count("SortMergeJoin") >= 2
