@@ -88,8 +88,7 @@ def _deletes(spark, d) -> DataFrame:
 
 
 def _merged(spark, d, as_of: dt.date | None = None) -> DataFrame:
-    base = S.latest_rows(_gaz(spark, d))
-    return S.apply_events(base, CF.applicable_changes(_changes(spark, d)), _deletes(spark, d), as_of)
+    return S.merge_dump(_gaz(spark, d), CF.applicable_changes(_changes(spark, d)), _deletes(spark, d), as_of)
 
 
 def _state_dir(spark, d, kind: str, tables: list[str], extra: str = "") -> str:

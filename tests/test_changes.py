@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from hinterland.operators.snapshots import apply_events, latest_rows
+from hinterland.operators.snapshots import apply_events, latest_rows, merge_dump
 from hinterland.schema import GAZETTEER_COLUMNS, GAZETTEER_SCHEMA
 from hinterland.sources.change_files import applicable_changes, parse_change_lines, quarantine
 
@@ -76,3 +76,20 @@ def test_events_apply_in_day_order(spark):
     assert as_of == {1: "second", 2: "two-a", 4: "four"}
     again = {r.geonameid: r.name for r in apply_events(base, applicable_changes(ch), dels).collect()}
     assert again == out
+
+
+def test_a_dump_is_merged_in_a_single_grouping(spark):
+    dump = _base(spark, [(1, "old", 5, "2020-01-01"), (1, "new", 3, "2021-02-03"), (2, "two", 2, None),
+                         (3, "three", 9, None), (3, "tres", 9, None), (4, "four", 4, None), (5, "five", 5, None)])
+    ch = applicable_changes(_changes(spark, [("m1", 1, D1, _line(2, "two a")), ("m2", 1, D2, _line(2, "two b")),
+                                             ("m1", 2, D1, _line(4, "four a")), ("m2", 2, D2, _line(5, "five a")),
+                                             ("m2", 3, D2, _line(6, "six"))]))
+    dels = spark.createDataFrame([(4, D1), (5, D1), (7, D1)], "geonameid long, file_date date")
+    merged = merge_dump(dump, ch, dels)
+    assert {r.geonameid: r.name for r in merged.collect()} == {
+        1: "new", 2: "two b", 3: "three", 5: "five a", 6: "six"
+    }
+    for day in (None, D1):
+        want = apply_events(latest_rows(dump), ch, dels, day).collect()
+        assert sorted(map(str, merge_dump(dump, ch, dels, day).collect())) == sorted(map(str, want))
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
