@@ -73,26 +73,30 @@ class CentroidGraph:
     def _walk(self, vectors: np.ndarray, width: int, at_once: int) -> tuple[np.ndarray, np.ndarray]:
         """Follow the links of the nearest centroids found until the best `width` lead to no better one.
 
-        Only centroids that a link leads to are compared with a vector.
+        Only centroids that a link leads to are compared with a vector, and each of them once.
         """
+        row = np.arange(len(vectors))[:, None]
         reached = np.broadcast_to(self.starts, (len(vectors), len(self.starts)))
+        seen = np.zeros((len(vectors), len(self.centroids)), dtype=bool)
         ids = np.zeros((len(vectors), width), dtype=int)
         squares, closed = np.full(ids.shape, np.inf), np.ones(ids.shape, dtype=bool)
         while True:
+            # One compared before is among the best already or has `width` better ones.
+            fresh = ~seen[row, reached]
+            fresh[:, 1:] &= reached[:, 1:] != reached[:, :-1]
+            seen[row, reached] = True
+            compared = np.full(reached.shape, np.inf)
+            compared[fresh] = self._distances(vectors[np.nonzero(fresh)[0]], reached[fresh][:, None])[:, 0]
             ids = np.concatenate([ids, reached], axis=1)
-            squares = np.concatenate([squares, self._distances(vectors, reached)], axis=1)
+            squares = np.concatenate([squares, compared], axis=1)
             closed = np.concatenate([closed, np.zeros(reached.shape, dtype=bool)], axis=1)
-            # A centroid that was reached again counts once, as followed if it was.
-            order = np.lexsort((~closed, np.isinf(squares), ids), axis=1)
-            ids, squares, closed = (np.take_along_axis(part, order, axis=1) for part in (ids, squares, closed))
-            squares[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
-            order = np.argsort(squares, axis=1, kind="stable")[:, :width]
+            order = np.lexsort((ids, squares), axis=1)[:, :width]
             ids, squares, closed = (np.take_along_axis(part, order, axis=1) for part in (ids, squares, closed))
             waiting = ~closed & np.isfinite(squares)
             if not waiting.any():
                 return ids, squares
             nearest = np.argsort(~waiting, axis=1, kind="stable")[:, :at_once]
-            reached = self.links[np.take_along_axis(ids, nearest, axis=1)].reshape(len(vectors), -1)
+            reached = np.sort(self.links[np.take_along_axis(ids, nearest, axis=1)].reshape(len(vectors), -1), axis=1)
             np.put_along_axis(closed, nearest, True, axis=1)
 
     def _distances(self, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
